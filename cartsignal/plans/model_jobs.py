@@ -13,6 +13,8 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from cartsignal import config as C
@@ -52,6 +54,28 @@ def save_model(spark: SparkSession, fitted: FittedModel, name: str) -> str:
     return path
 
 
+def load_model(spark: SparkSession, name: str) -> FittedModel | None:
+    """A model saved by save_model, or None when none was saved (the metadata is written last)."""
+    path = store_path(spark, "models", name)
+    try:
+        meta = spark.read.json(os.path.join(path, "meta")).first()
+    except AnalysisException:
+        return None
+    if meta is None:
+        return None
+    model = GBTClassificationModel.load(os.path.join(path, "trees"))
+    return FittedModel(model, tuple(json.loads(meta["features"])), int(meta["rounds"]), [])
+
+
+def pair_model(spark: SparkSession, sf_dir: str) -> FittedModel:
+    """The pair model of train_boosted_trees for this input: loaded if saved, else trained."""
+    saved = load_model(spark, os.path.join(input_key(sf_dir), "pair_model"))
+    if saved is not None:
+        return saved
+    fitted, _ = train_pair_model(spark, sf_dir, C.PAIR_TRAIN_CUTOFF, "pair_model")
+    return fitted
+
+
 def train_pair_model(spark: SparkSession, sf_dir: str, cutoff: dt.datetime, name: str):
     """Fit the pair model on the labelled table at `cutoff`; returns (model, holdout rows)."""
     wide = J.pair_train_table(spark, sf_dir, cutoff).withColumn("_holdout", holdout_flag())
@@ -70,8 +94,7 @@ def train_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every scoring-cutoff candidate with the pair model's purchase probability."""
-    fitted, _ = train_pair_model(spark, sf_dir, C.PAIR_TRAIN_CUTOFF, "pair_model")
-    return score(fitted, J.pair_table(spark, sf_dir, C.SCORING_CUTOFF), ["user_id", "sku_id"])
+    return score(pair_model(spark, sf_dir), J.pair_table(spark, sf_dir, C.SCORING_CUTOFF), ["user_id", "sku_id"])
 
 
 def pair_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,12 +165,29 @@ def ensemble_purchase_picks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best pair per shopper among the 1,000 highest summed member probabilities."""
     from cartsignal.operators.ensemble import ensemble_sum
 
-    scores = rolling_cutoff_models(spark, sf_dir)
+    scores = saved_member_scores(spark, sf_dir)
+    if scores is None:
+        scores = rolling_cutoff_models(spark, sf_dir)
     return ensemble_sum(scores, range(C.MEMBER_COUNT), C.ENSEMBLE_TOP_K)
 
 
-def holdout_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+def saved_member_scores(spark: SparkSession, sf_dir: str) -> DataFrame | None:
+    """The member scores of an earlier rolling_cutoff_models run on this input, if every
+    member's model and scores were saved."""
+    for m in range(C.MEMBER_COUNT):
+        if load_model(spark, os.path.join(input_key(sf_dir), f"member_{m}")) is None:
+            return None
+    try:
+        scores = read_score_dir(spark, member_score_folder(spark, sf_dir))
+        members = scores.select("member").distinct().count()
+    except AnalysisException:
+        return None
+    return scores if members >= C.MEMBER_COUNT else None
+
+
+def pair_model_holdout_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout log-loss of the pair model next to that of predicting the training base rate."""
-    fitted, holdout = train_pair_model(spark, sf_dir, C.PAIR_TRAIN_CUTOFF, "pair_model")
-    train = J.pair_train_table(spark, sf_dir, C.PAIR_TRAIN_CUTOFF).where(~holdout_flag())
+    fitted = pair_model(spark, sf_dir)
+    wide = J.pair_train_table(spark, sf_dir, C.PAIR_TRAIN_CUTOFF)
+    holdout, train = wide.where(holdout_flag()), wide.where(~holdout_flag())
     return log_loss(score(fitted, holdout, ["user_id", "sku_id", "label"]), train)
