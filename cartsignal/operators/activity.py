@@ -68,8 +68,16 @@ def lookback(cutoff: dt.datetime, days: int = LOOKBACK_DAYS) -> tuple[dt.datetim
 
 
 def time_slice(actions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Rows with start <= time < end, repeats kept."""
-    return actions.where(in_window(F.col("time"), start, end))
+    """Rows with start <= time < end, repeats kept.
+
+    On a log partitioned by event `day`, the same window is also stated on the
+    day column, which prunes whole day folders before any file is opened.
+    """
+    rows = actions.where(in_window(F.col("time"), start, end))
+    if "day" in actions.columns:
+        last = (end - dt.timedelta(microseconds=1)).date()
+        rows = rows.where(F.col("day").between(F.lit(start.date()), F.lit(last)))
+    return rows
 
 
 def has_dims() -> Column:
@@ -138,6 +146,22 @@ def conversion_ratios(
     return counts.select(key, *ratio_columns(cols, spec, f"{kind}_"))
 
 
+def daily_type_counts(actions: DataFrame, key: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Per key and event day, the count of each action type: the reusable base of
+    every history window that starts and ends at midnight."""
+    rows = time_slice(actions, start, end)
+    return rows.groupBy(key, F.to_date("time").alias("day")).agg(*type_count_aggs())
+
+
+def ratios_from_daily(daily: DataFrame, key: str, start: dt.datetime, end: dt.datetime, kind: str = "user") -> DataFrame:
+    """conversion_ratios over [start, end) (midnights) from daily_type_counts."""
+    spec = USER_RATIOS if kind == "user" else PRODUCT_RATIOS
+    window = daily.where(F.col("day").between(F.lit(start.date()), F.lit((end - dt.timedelta(days=1)).date())))
+    counts = window.groupBy(key).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    cols = {k: F.col(f"action_{k}") for k in ACTION_TYPES}
+    return counts.select(key, *ratio_columns(cols, spec, f"{kind}_"))
+
+
 def product_popularity(actions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Per product, its event count cnt and the weighted trend of its action counts."""
     agg = time_slice(actions, start, end).groupBy("sku_id").agg(

@@ -22,9 +22,11 @@ from cartsignal.operators.activity import (
     USER_RATIOS,
     WEIGHT_COLUMNS,
     conversion_ratios,
+    daily_type_counts,
     lookback,
     product_popularity,
     ratio_columns,
+    ratios_from_daily,
 )
 from cartsignal.operators.horizons import (
     horizon_count_columns,
@@ -84,12 +86,36 @@ def pair_candidates(tables: Tables, cutoff: dt.datetime, target_cate: int = TARG
     return target_candidates(activity, target_cate).select("user_id", "sku_id", "cate", "brand")
 
 
+class HistoryCounts:
+    """Daily per-user and per-product type counts, computed once and stored, so
+    the history ratios of many cutoffs sum small daily tables instead of
+    rescanning the log for each cutoff."""
+
+    def __init__(self, actions: DataFrame, start: dt.datetime, end: dt.datetime):
+        self.start = start
+        self.users = materialize(daily_type_counts(actions, "user_id", start, end))
+        self.products = materialize(daily_type_counts(actions, "sku_id", start, end))
+
+    def ratios(self, kind: str, cutoff: dt.datetime) -> DataFrame:
+        daily, key = (self.users, "user_id") if kind == "user" else (self.products, "sku_id")
+        return ratios_from_daily(daily, key, self.start, cutoff, kind)
+
+
+def history_ratios(actions: DataFrame, kind: str, start: dt.datetime, cutoff: dt.datetime,
+                   history: HistoryCounts | None) -> DataFrame:
+    if history is not None:
+        return history.ratios(kind, cutoff)
+    key = "user_id" if kind == "user" else "sku_id"
+    return conversion_ratios(actions, key, start, cutoff, kind)
+
+
 def pair_features(
     tables: Tables,
     cutoff: dt.datetime,
     comments_before: dt.datetime | None = None,
     history_start: dt.datetime = HISTORY_START,
     target_cate: int = TARGET_CATE,
+    history: HistoryCounts | None = None,
 ) -> DataFrame:
     """Wide pair table: user_id, sku_id, cate, brand and PAIR_FEATURES as doubles, gaps 0.
 
@@ -109,8 +135,8 @@ def pair_features(
         *[F.col(weight_sum_column(max(HORIZONS), k)).cast("double").alias(f"weight_{k}") for k in ACTION_TYPES],
         *horizon_count_columns(),
     )
-    user_ratios = conversion_ratios(actions, "user_id", history_start, cutoff, "user")
-    product_ratios = conversion_ratios(actions, "sku_id", history_start, cutoff, "product")
+    user_ratios = history_ratios(actions, "user", history_start, cutoff, history)
+    product_ratios = history_ratios(actions, "product", history_start, cutoff, history)
     popularity = product_popularity(actions, *lookback(cutoff))
     products = product_profile(tables.skus()).withColumnsRenamed({"cate": "sku_cate", "brand": "sku_brand"})
     comments = comment_profile(tables.comments(), comments_before)
@@ -145,6 +171,7 @@ def user_features(
     cutoff: dt.datetime,
     fill_profile: bool = False,
     history_start: dt.datetime = HISTORY_START,
+    history: HistoryCounts | None = None,
 ) -> DataFrame:
     """Wide shopper table: user_id and USER_FEATURES as doubles.
 
@@ -158,11 +185,11 @@ def user_features(
     recent = recent.select(
         "*", *ratio_columns(counts7, USER_RATIOS, "user_", "_7d")
     )
-    history = conversion_ratios(actions, "user_id", history_start, cutoff, "user").select(
+    all_time = history_ratios(actions, "user", history_start, cutoff, history).select(
         "user_id", *[F.col(c).alias(f"{c}_all") for c in USER_RATIO_COLUMNS]
     )
     profile = user_profile_at_cutoff(tables.shoppers(), cutoff)
-    wide = recent.join(history, "user_id", "left").join(profile, "user_id", "left")
+    wide = recent.join(all_time, "user_id", "left").join(profile, "user_id", "left")
 
     def value(c: str) -> Column:
         v = F.col(c).cast("double")

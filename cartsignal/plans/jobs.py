@@ -215,16 +215,19 @@ USER_STORE = "user_features"
 USER_TRAIN_STORE = "user_train"
 
 
-def pair_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime) -> DataFrame:
+def pair_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime, tables: Tables | None = None,
+               history: FT.HistoryCounts | None = None) -> DataFrame:
     """Wide pair features at a cutoff, stored and read back."""
-    wide = FT.pair_features(_tables(spark, sf_dir), cutoff)
+    t = tables or _tables(spark, sf_dir)
+    wide = FT.pair_features(t, cutoff, history=history)
     return _stored(spark, sf_dir, wide, PAIR_STORE, cutoff)
 
 
-def pair_train_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime) -> DataFrame:
+def pair_train_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime, tables: Tables | None = None,
+                     history: FT.HistoryCounts | None = None) -> DataFrame:
     """Wide labelled pair features at a cutoff, stored and read back."""
-    t = _tables(spark, sf_dir)
-    wide = FT.with_pair_label(FT.pair_features(t, cutoff), t.actions(), cutoff)
+    t = tables or _tables(spark, sf_dir)
+    wide = FT.with_pair_label(FT.pair_features(t, cutoff, history=history), t.actions(), cutoff)
     return _stored(spark, sf_dir, wide, PAIR_TRAIN_STORE, cutoff)
 
 
@@ -266,12 +269,26 @@ PAIR_STORE_CUTOFFS = tuple(sorted(C.MEMBER_CUTOFFS)) + (C.SCORING_CUTOFF,)
 USER_STORE_CUTOFFS = (C.USER_BACKTEST_CUTOFF, C.USER_TRAIN_CUTOFF, C.SCORING_CUTOFF)
 
 
+def ingested_tables(spark: SparkSession, sf_dir: str) -> Tables:
+    """The input tables with the action log ingested once into day partitions.
+
+    Jobs that look at many cutoffs read the log many times; on the
+    day-partitioned log each window reads only its own days.
+    """
+    from cartsignal.sources.ingest import ingest_actions, valid_log
+
+    path = _store(spark, sf_dir, "action_log")
+    ingest_actions(spark, _action_paths(sf_dir), path, C.HISTORY_START, C.SCORING_CUTOFF)
+    return Tables(spark, sf_dir, log=valid_log(spark, path))
+
+
 def pair_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair features for the member cutoffs and the scoring cutoff, in one table."""
     path = _store(spark, sf_dir, PAIR_STORE)
-    t = _tables(spark, sf_dir)
+    t = ingested_tables(spark, sf_dir)
+    history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(PAIR_STORE_CUTOFFS))
     for cutoff in PAIR_STORE_CUTOFFS:
-        write_cutoff(FT.pair_features(t, cutoff), path, cutoff)
+        write_cutoff(FT.pair_features(t, cutoff, history=history), path, cutoff)
     days = [c.date() for c in PAIR_STORE_CUTOFFS]
     stored = read_table(spark, path).where(F.col("cutoff").isin(days))
     return FT.feature_map(stored, ["cutoff", *PAIR_OUT], FT.PAIR_FEATURES)
@@ -280,9 +297,10 @@ def pair_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shopper features for the backtest, training and scoring cutoffs, in one table."""
     path = _store(spark, sf_dir, USER_STORE)
-    t = _tables(spark, sf_dir)
+    t = ingested_tables(spark, sf_dir)
+    history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(USER_STORE_CUTOFFS))
     for cutoff in USER_STORE_CUTOFFS:
-        write_cutoff(FT.user_features(t, cutoff), path, cutoff)
+        write_cutoff(FT.user_features(t, cutoff, history=history), path, cutoff)
     days = [c.date() for c in USER_STORE_CUTOFFS]
     stored = read_table(spark, path).where(F.col("cutoff").isin(days))
     return FT.feature_map(stored, ["cutoff", "user_id"], FT.USER_FEATURES)

@@ -75,13 +75,20 @@ def read_action_log(spark: SparkSession, paths) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one data folder, each read with its fixed schema."""
+    """The input tables of one data folder, each read with its fixed schema.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `log`, when given, replaces the monthly exports as the action log, for
+    example the day-partitioned log of sources.ingest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, log: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.log = log
 
     def actions(self) -> DataFrame:
+        if self.log is not None:
+            return self.log
         return read_action_log(self.spark, [table_path(self.root, t) for t in ACTION_LOG_TABLES])
 
     def action_month(self, name: str) -> DataFrame:
