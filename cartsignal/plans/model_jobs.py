@@ -108,7 +108,8 @@ def _user_model(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime, nam
         "_holdout", holdout_flag(keys=("user_id",))
     )
     fitted = fit_boosted_trees(
-        wide.where(~F.col("_holdout")), wide.where(F.col("_holdout")), USER_MODEL_FEATURES, USER_PARAMS
+        wide.where(~F.col("_holdout")), wide.where(F.col("_holdout")), USER_MODEL_FEATURES, USER_PARAMS,
+        keys=("user_id",),
     )
     save_model(spark, fitted, os.path.join(input_key(sf_dir), name))
     return fitted
