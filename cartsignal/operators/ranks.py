@@ -61,15 +61,18 @@ def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS) -> DataFrame:
         .where(F.col("horizon") >= F.col("_first_slot"))
         .drop("_first_slot")
     )
-    ranked = long
-    for kind, group in RANK_KINDS:
-        ranked = rank_descending(ranked, [group, "horizon", "type"], "w", kind)
+    # Both sides in one pass: each row appears once keyed by its user and once by its product.
+    sides = [
+        long.select(F.lit(side).alias("_side"), F.col(group).alias("_group"), "user_id", "sku_id", "horizon", "type", "w")
+        for side, (_, group) in enumerate(RANK_KINDS)
+    ]
+    ranked = rank_descending(sides[0].unionByName(sides[1]), ["_side", "_group", "horizon", "type"], "w", "_rank")
     picks = []
     for i in horizons:
-        for kind, _ in RANK_KINDS:
+        for side, (kind, _) in enumerate(RANK_KINDS):
             for k in ACTION_TYPES:
-                hit = (F.col("horizon") == F.lit(i)) & (F.col("type") == F.lit(k))
-                picks.append(F.coalesce(F.max(F.when(hit, F.col(kind))), F.lit(0)).alias(rank_name(kind, i, k)))
+                hit = (F.col("_side") == F.lit(side)) & (F.col("horizon") == F.lit(i)) & (F.col("type") == F.lit(k))
+                picks.append(F.coalesce(F.max(F.when(hit, F.col("_rank"))), F.lit(0)).alias(rank_name(kind, i, k)))
     return ranked.groupBy("user_id", "sku_id").agg(*picks)
 
 
