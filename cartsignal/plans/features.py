@@ -51,27 +51,37 @@ from cartsignal.sources.tables import Tables
 
 PAIR_KEYS = ("user_id", "sku_id")
 
-PAIR_FEATURES = (
-    WEIGHT_COLUMNS
-    + tuple(rank_columns())
-    + tuple(horizon_count_columns())
-    + USER_PROFILE_COLUMNS
-    + ("sku_cate", "sku_brand")
-    + PRODUCT_ONE_HOT_COLUMNS
-    + COMMENT_PROFILE_COLUMNS
-    + USER_RATIO_COLUMNS
-    + PRODUCT_RATIO_COLUMNS
-    + ("cnt", "trend")
-)
+def pair_feature_names(horizons=HORIZONS) -> tuple:
+    """Pair feature names in table order, for the given look-back horizons."""
+    return (
+        WEIGHT_COLUMNS
+        + tuple(rank_columns(horizons))
+        + tuple(horizon_count_columns(horizons))
+        + USER_PROFILE_COLUMNS
+        + ("sku_cate", "sku_brand")
+        + PRODUCT_ONE_HOT_COLUMNS
+        + COMMENT_PROFILE_COLUMNS
+        + USER_RATIO_COLUMNS
+        + PRODUCT_RATIO_COLUMNS
+        + ("cnt", "trend")
+    )
 
-USER_FEATURES = (
-    CUTOFF_PROFILE_COLUMNS
-    + tuple(f"{c}_7d" for c in USER_RATIO_COLUMNS)
-    + tuple(f"{c}_all" for c in USER_RATIO_COLUMNS)
-    + ("inter_num",)
-    + WEIGHT_COLUMNS
-    + tuple(horizon_count_columns())
-)
+
+def user_feature_names(horizons=HORIZONS) -> tuple:
+    """Shopper feature names in table order; recent ratios carry the look-back in their suffix."""
+    recent = f"_{max(horizons)}d"
+    return (
+        CUTOFF_PROFILE_COLUMNS
+        + tuple(f"{c}{recent}" for c in USER_RATIO_COLUMNS)
+        + tuple(f"{c}_all" for c in USER_RATIO_COLUMNS)
+        + ("inter_num",)
+        + WEIGHT_COLUMNS
+        + tuple(horizon_count_columns(horizons))
+    )
+
+
+PAIR_FEATURES = pair_feature_names()
+USER_FEATURES = user_feature_names()
 
 
 def target_candidates(activity: DataFrame, target_cate: int = TARGET_CATE) -> DataFrame:
@@ -116,28 +126,31 @@ def pair_features(
     history_start: dt.datetime = HISTORY_START,
     target_cate: int = TARGET_CATE,
     history: HistoryCounts | None = None,
+    horizons=HORIZONS,
 ) -> DataFrame:
-    """Wide pair table: user_id, sku_id, cate, brand and PAIR_FEATURES as doubles, gaps 0.
+    """Wide pair table: user_id, sku_id, cate, brand and the pair features as doubles, gaps 0.
 
-    Ranks and ratios see all categories; the target-category filter applies to
-    the candidates only, after ranking. Comment features read every snapshot
-    unless comments_before is given.
+    The longest horizon is the look-back of the candidates, decayed sums and
+    popularity. Ranks and ratios see all categories; the target-category filter
+    applies to the candidates only, after ranking. Comment features read every
+    snapshot unless comments_before is given.
     """
     actions = tables.actions()
+    longest = max(horizons)
     # Candidates, counts and both rank sides all read this one aggregate.
-    activity = materialize(pair_recent_activity(actions, cutoff))
-    ranks = horizon_ranks_wide(activity)
+    activity = materialize(pair_recent_activity(actions, cutoff, horizons))
+    ranks = horizon_ranks_wide(activity, horizons)
     candidates = target_candidates(activity, target_cate).select(
         "user_id",
         "sku_id",
         "cate",
         "brand",
-        *[F.col(weight_sum_column(max(HORIZONS), k)).cast("double").alias(f"weight_{k}") for k in ACTION_TYPES],
-        *horizon_count_columns(),
+        *[F.col(weight_sum_column(longest, k)).cast("double").alias(f"weight_{k}") for k in ACTION_TYPES],
+        *horizon_count_columns(horizons),
     )
     user_ratios = history_ratios(actions, "user", history_start, cutoff, history)
     product_ratios = history_ratios(actions, "product", history_start, cutoff, history)
-    popularity = product_popularity(actions, *lookback(cutoff))
+    popularity = product_popularity(actions, *lookback(cutoff, longest))
     products = product_profile(tables.skus()).withColumnsRenamed({"cate": "sku_cate", "brand": "sku_brand"})
     comments = comment_profile(tables.comments(), comments_before)
 
@@ -155,7 +168,7 @@ def pair_features(
         "sku_id",
         "cate",
         "brand",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in PAIR_FEATURES],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in pair_feature_names(horizons)],
     )
 
 
@@ -172,18 +185,20 @@ def user_features(
     fill_profile: bool = False,
     history_start: dt.datetime = HISTORY_START,
     history: HistoryCounts | None = None,
+    horizons=HORIZONS,
 ) -> DataFrame:
-    """Wide shopper table: user_id and USER_FEATURES as doubles.
+    """Wide shopper table: user_id and the shopper features as doubles.
 
-    Rows are the users active in the seven days before the cutoff. Profile
-    columns stay null for users without a profile at the cutoff unless
-    fill_profile is set; every other value is always set.
+    Rows are the users active in the longest horizon (seven days by default)
+    before the cutoff. Profile columns stay null for users without a profile at
+    the cutoff unless fill_profile is set; every other value is always set.
     """
     actions = tables.actions()
-    recent = user_recent_activity(actions, cutoff)
-    counts7 = {k: F.col(f"action_7d_{k}") for k in ACTION_TYPES}
+    longest = max(horizons)
+    recent = user_recent_activity(actions, cutoff, horizons)
+    counts = {k: F.col(f"action_{longest}d_{k}") for k in ACTION_TYPES}
     recent = recent.select(
-        "*", *ratio_columns(counts7, USER_RATIOS, "user_", "_7d")
+        "*", *ratio_columns(counts, USER_RATIOS, "user_", f"_{longest}d")
     )
     all_time = history_ratios(actions, "user", history_start, cutoff, history).select(
         "user_id", *[F.col(c).alias(f"{c}_all") for c in USER_RATIO_COLUMNS]
@@ -197,7 +212,7 @@ def user_features(
             return v.alias(c)
         return F.coalesce(v, F.lit(0.0)).alias(c)
 
-    return wide.select("user_id", *[value(c) for c in USER_FEATURES])
+    return wide.select("user_id", *[value(c) for c in user_feature_names(horizons)])
 
 
 def with_user_label(features: DataFrame, actions: DataFrame, cutoff: dt.datetime, days: int = LABEL_DAYS) -> DataFrame:

@@ -160,3 +160,15 @@ def test_pair_train_rows_and_labels(spark):
     one_day = {(r["user_id"], r["sku_id"]): r["sort_1d_1"] for r in wide.collect()}
     assert one_day == {(1, 10): 2.0, (2, 10): 0.0, (3, 12): 0.0}
     assert len(wide.columns) == 4 + len(FT.PAIR_FEATURES) + 1
+
+
+def test_lookback_is_a_parameter(spark):
+    folder = X.write_tables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    t = Tables(spark, folder)
+    three = FT.pair_features(t, T, horizons=(1, 2, 3))
+    assert three.columns[4:] == list(FT.pair_feature_names((1, 2, 3)))
+    # Pair (3, 12) has no row in the last three days, [04-13, 04-16).
+    assert ids(three, "user_id", "sku_id") == [(1, 10), (2, 10)]
+    users = FT.user_features(t, T, horizons=(1, 2, 3))
+    assert users.columns[1:] == list(FT.user_feature_names((1, 2, 3)))
+    assert ids(users, "user_id") == [(1,), (2,)]
