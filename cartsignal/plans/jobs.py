@@ -8,6 +8,7 @@ return what they read back, which also cuts the lineage of long plans.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -350,7 +351,7 @@ def feature_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     from cartsignal.sources.csv import read_feature_csv, write_feature_csv
 
     wide = pair_table(spark, sf_dir, C.SCORING_CUTOFF)
-    path = _store(spark, sf_dir, "exports", "pair_features_csv")
+    path = _store(spark, sf_dir, "exports", "pair_features_csv", uuid.uuid4().hex)
     write_feature_csv(wide, path, PAIR_OUT, FT.PAIR_FEATURES)
     keys = T.StructType([
         T.StructField("user_id", T.LongType()), T.StructField("sku_id", T.LongType()),
