@@ -20,19 +20,33 @@ from cartsignal.operators.horizons import weight_sum_column
 RANK_KINDS = (("sort", "user_id"), ("isort", "sku_id"))
 
 
-def rank_descending(rows: DataFrame, group_cols, value_col: str, rank_col: str) -> DataFrame:
-    """Add rank_col: 1 + number of rows of the same group with a larger value_col."""
+def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str) -> DataFrame:
+    """Add rank_col: 1 + number of rows of the same group with a larger value.
+
+    value_cols are compared in order (lexicographically), all descending.
+    """
     group_cols = list(group_cols)
-    values = rows.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_ties"))
-    above = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc()).rowsBetween(
+    value_cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
+    values = rows.groupBy(*group_cols, *value_cols).agg(F.count(F.lit(1)).alias("_ties"))
+    above = Window.partitionBy(*group_cols).orderBy(*[F.col(c).desc() for c in value_cols]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     ranked = values.select(
         *group_cols,
-        value_col,
+        *value_cols,
         (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
     )
-    return rows.join(ranked, [*group_cols, value_col], "inner")
+    return rows.join(ranked, [*group_cols, *value_cols], "inner")
+
+
+def exact_key(w) -> list:
+    """A non-negative decimal sum of scale 15 as two longs (whole part, fraction in 1e-15
+    units); they order exactly like the decimal and hash and compare much faster."""
+    whole = F.floor(w)
+    return [whole.cast("long").alias("_w_hi"), ((w - whole) * F.lit(10**15)).cast("long").alias("_w_lo")]
+
+
+VALUE_KEY = ["_w_hi", "_w_lo"]
 
 
 def rank_name(kind: str, i: int, k: int) -> str:
@@ -63,10 +77,11 @@ def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS) -> DataFrame:
     )
     # Both sides in one pass: each row appears once keyed by its user and once by its product.
     sides = [
-        long.select(F.lit(side).alias("_side"), F.col(group).alias("_group"), "user_id", "sku_id", "horizon", "type", "w")
+        long.select(F.lit(side).alias("_side"), F.col(group).alias("_group"), "user_id", "sku_id", "horizon", "type",
+                    *exact_key(F.col("w")))
         for side, (_, group) in enumerate(RANK_KINDS)
     ]
-    ranked = rank_descending(sides[0].unionByName(sides[1]), ["_side", "_group", "horizon", "type"], "w", "_rank")
+    ranked = rank_descending(sides[0].unionByName(sides[1]), ["_side", "_group", "horizon", "type"], VALUE_KEY, "_rank")
     picks = []
     for i in horizons:
         for side, (kind, _) in enumerate(RANK_KINDS):
@@ -101,7 +116,8 @@ def single_horizon_ranks(activity: DataFrame, kind: str, days: int = 7) -> DataF
         for k in ACTION_TYPES
     ])
     long = activity.where(F.col("_first_slot").isNotNull()).select("user_id", "sku_id", F.inline(entries))
-    ranked = rank_descending(long, [group, "type"], "w", kind)
+    long = long.select("user_id", "sku_id", "type", *exact_key(F.col("w")))
+    ranked = rank_descending(long, [group, "type"], VALUE_KEY, kind)
     return ranked.groupBy("user_id", "sku_id").agg(*[
         F.max(F.when(F.col("type") == F.lit(k), F.col(kind))).alias(f"{kind}_{k}") for k in ACTION_TYPES
     ])
