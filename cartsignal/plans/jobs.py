@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -283,13 +284,22 @@ def ingested_tables(spark: SparkSession, sf_dir: str) -> Tables:
     return Tables(spark, sf_dir, log=valid_log(spark, path))
 
 
+def for_each_cutoff(fn, cutoffs, workers: int = 4):
+    """Run fn(cutoff) for every cutoff as concurrent Spark jobs of one session.
+
+    Each cutoff writes its own partition through its own staging folder, so the
+    jobs do not touch each other's files; results come back in cutoff order.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, cutoffs))
+
+
 def pair_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair features for the member cutoffs and the scoring cutoff, in one table."""
     path = _store(spark, sf_dir, PAIR_STORE)
     t = ingested_tables(spark, sf_dir)
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(PAIR_STORE_CUTOFFS))
-    for cutoff in PAIR_STORE_CUTOFFS:
-        write_cutoff(FT.pair_features(t, cutoff, history=history), path, cutoff)
+    for_each_cutoff(lambda c: write_cutoff(FT.pair_features(t, c, history=history), path, c), PAIR_STORE_CUTOFFS)
     days = [c.date() for c in PAIR_STORE_CUTOFFS]
     stored = read_table(spark, path).where(F.col("cutoff").isin(days))
     return FT.feature_map(stored, ["cutoff", *PAIR_OUT], FT.PAIR_FEATURES)
@@ -300,8 +310,7 @@ def user_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = _store(spark, sf_dir, USER_STORE)
     t = ingested_tables(spark, sf_dir)
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(USER_STORE_CUTOFFS))
-    for cutoff in USER_STORE_CUTOFFS:
-        write_cutoff(FT.user_features(t, cutoff, history=history), path, cutoff)
+    for_each_cutoff(lambda c: write_cutoff(FT.user_features(t, c, history=history), path, c), USER_STORE_CUTOFFS)
     days = [c.date() for c in USER_STORE_CUTOFFS]
     stored = read_table(spark, path).where(F.col("cutoff").isin(days))
     return FT.feature_map(stored, ["cutoff", "user_id"], FT.USER_FEATURES)

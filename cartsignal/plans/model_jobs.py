@@ -149,13 +149,14 @@ def _fit_member(spark: SparkSession, sf_dir: str, member: int, wide: DataFrame,
 def rolling_cutoff_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seven pair models on daily cutoffs; each scores the scoring-cutoff candidates.
 
-    The labelled tables are stored first, one cutoff at a time; the members are
-    then independent, so they train at the same time as separate Spark jobs.
+    The labelled tables are stored first, concurrently, one partition per
+    cutoff; the members are then independent, so they train at the same time as
+    separate Spark jobs.
     """
     t = J.ingested_tables(spark, sf_dir)
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, C.SCORING_CUTOFF)
     candidates = J.pair_table(spark, sf_dir, C.SCORING_CUTOFF, t, history)
-    tables = [J.pair_train_table(spark, sf_dir, c, t, history) for c in C.MEMBER_CUTOFFS]
+    tables = J.for_each_cutoff(lambda c: J.pair_train_table(spark, sf_dir, c, t, history), C.MEMBER_CUTOFFS)
     folder = member_score_folder(spark, sf_dir)
     with ThreadPoolExecutor(max_workers=C.MEMBER_COUNT) as pool:
         done = [pool.submit(_fit_member, spark, sf_dir, m, tables[m], candidates, folder) for m in range(C.MEMBER_COUNT)]
