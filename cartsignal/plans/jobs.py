@@ -54,42 +54,52 @@ def time_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- activity aggregates ----------------------------------------------------
 
 def pair_action_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per pair, the count of each action type in the week before the scoring cutoff."""
     return A.action_counts(_tables(spark, sf_dir).actions(), A.PAIR_KEYS, *RECENT)
 
 
 def user_action_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, the count of each action type in the week before the scoring cutoff."""
     return A.action_counts(_tables(spark, sf_dir).actions(), ["user_id"], *RECENT)
 
 
 def pair_decayed_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per (pair, category, brand), exp(-age)-weighted action sums over the last week."""
     return A.decayed_actions(_tables(spark, sf_dir).actions(), A.DECAY_KEYS, C.SCORING_CUTOFF, complete_dims=True)
 
 
 def user_decayed_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, exp(-age)-weighted action sums over the last week, all rows."""
     return A.decayed_actions(_tables(spark, sf_dir).actions(), ["user_id"], C.SCORING_CUTOFF)
 
 
 def user_conversion_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, raw and smoothed log conversion ratios over the whole history."""
     return A.conversion_ratios(_tables(spark, sf_dir).actions(), "user_id", *HISTORY, "user")
 
 
 def product_conversion_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, raw and smoothed log conversion ratios over the whole history."""
     return A.conversion_ratios(_tables(spark, sf_dir).actions(), "sku_id", *HISTORY, "product")
 
 
 def product_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, the event count and weighted trend of the last week."""
     return A.product_popularity(_tables(spark, sf_dir).actions(), *RECENT)
 
 
 def user_interaction_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, the number of events in the last week."""
     return A.interaction_count(_tables(spark, sf_dir).actions(), *RECENT)
 
 
 def product_distinct_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, a HyperLogLog estimate of its distinct shoppers in the last week."""
     return A.approx_distinct(_tables(spark, sf_dir).actions(), "sku_id", "user_id", "users", *RECENT)
 
 
 def user_distinct_products_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, a HyperLogLog estimate of the distinct products touched in the last week."""
     return A.approx_distinct(_tables(spark, sf_dir).actions(), "user_id", "sku_id", "products", *RECENT)
 
 
@@ -102,10 +112,12 @@ def rolling_product_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- horizons and ranks -----------------------------------------------------
 
 def multi_horizon_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per pair, action counts over each of the seven nested horizons."""
     return H.horizon_counts(_tables(spark, sf_dir).actions(), A.PAIR_KEYS, C.SCORING_CUTOFF)
 
 
 def multi_horizon_user_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per shopper, action counts over each of the seven nested horizons."""
     return H.horizon_counts(_tables(spark, sf_dir).actions(), ["user_id"], C.SCORING_CUTOFF)
 
 
@@ -115,32 +127,39 @@ def _recent_pairs(spark: SparkSession, sf_dir: str, horizons=C.HORIZONS) -> Data
 
 
 def rank_products_within_user(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each pair's rank among its shopper's products, per action type, over the last week."""
     return R.single_horizon_ranks(_recent_pairs(spark, sf_dir, (C.LOOKBACK_DAYS,)), "sort", C.LOOKBACK_DAYS)
 
 
 def rank_users_within_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each pair's rank among its product's shoppers, per action type, over the last week."""
     return R.single_horizon_ranks(_recent_pairs(spark, sf_dir, (C.LOOKBACK_DAYS,)), "isort", C.LOOKBACK_DAYS)
 
 
 def multi_horizon_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per pair and horizon, its ranks within the shopper and within the product."""
     return R.multi_horizon_ranks(_recent_pairs(spark, sf_dir))
 
 
 # ---- labels and candidates --------------------------------------------------
 
 def pair_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs bought in the five days from the pair training cutoff."""
     return L.pair_labels(_tables(spark, sf_dir).actions(), C.PAIR_TRAIN_CUTOFF)
 
 
 def user_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shoppers who buy anything in the five days from the user training cutoff."""
     return L.user_labels(_tables(spark, sf_dir).actions(), C.USER_TRAIN_CUTOFF)
 
 
 def rolling_pair_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bought pairs for each of the seven member cutoffs, in one pass."""
     return L.rolling_pair_labels(_tables(spark, sf_dir).actions(), C.MEMBER_CUTOFFS)
 
 
 def target_pair_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recently active pairs whose latest event is in the target category."""
     return FT.pair_candidates(_tables(spark, sf_dir), C.SCORING_CUTOFF)
 
 
@@ -150,6 +169,7 @@ def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_half_sample_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten reproducible half-samples of the pair labels at the pair training cutoff."""
     labels = L.pair_labels(_tables(spark, sf_dir).actions(), C.PAIR_TRAIN_CUTOFF)
     return repeated_half_sample(labels)
 
@@ -157,10 +177,12 @@ def repeated_half_sample_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---- profiles ---------------------------------------------------------------
 
 def age_band_code(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each shopper's age band label as a small integer code."""
     return P.age_codes(_tables(spark, sf_dir).shoppers())
 
 
 def tenure_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registration tenure in days and its bucket at the scoring cutoff."""
     return P.tenure(_tables(spark, sf_dir).shoppers(), C.SCORING_CUTOFF)
 
 
@@ -179,31 +201,38 @@ def _stored(spark: SparkSession, sf_dir: str, rows: DataFrame, name: str, cutoff
 
 
 def user_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One-hot shopper profile, stored and read back."""
     return _stored(spark, sf_dir, P.user_profile(_tables(spark, sf_dir).shoppers()), "user_profile")
 
 
 def product_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalogue product profile with one-hot attributes, stored and read back."""
     return _stored(spark, sf_dir, P.product_profile(_tables(spark, sf_dir).skus()), "product_profile")
 
 
 def comment_last_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, the latest non-null value of each review snapshot column."""
     return P.comment_last_values(_tables(spark, sf_dir).comments())
 
 
 def comment_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, its latest review state with one-hot review band, stored."""
     return _stored(spark, sf_dir, P.comment_profile(_tables(spark, sf_dir).comments()), "comment_profile")
 
 
 def comment_profile_asof(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, its review state as known before the pair training cutoff."""
     return P.comment_profile(_tables(spark, sf_dir).comments(), before=C.PAIR_TRAIN_CUTOFF)
 
 
 def user_profile_at_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profile of the shoppers registered by the user training cutoff, stored."""
     rows = P.user_profile_at_cutoff(_tables(spark, sf_dir).shoppers(), C.USER_TRAIN_CUTOFF)
     return _stored(spark, sf_dir, rows, "user_profile_at_cutoff", C.USER_TRAIN_CUTOFF)
 
 
 def active_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every shopper active in the last week with the cutoff profile, or nulls."""
     t = _tables(spark, sf_dir)
     active = A.time_slice(t.actions(), *RECENT).select("user_id").distinct()
     return P.active_user_profiles(active, t.shoppers(), C.SCORING_CUTOFF)
@@ -234,11 +263,13 @@ def pair_train_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime, tabl
 
 
 def user_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime) -> DataFrame:
+    """Wide shopper features at a cutoff, stored and read back."""
     wide = FT.user_features(_tables(spark, sf_dir), cutoff)
     return _stored(spark, sf_dir, wide, USER_STORE, cutoff)
 
 
 def user_train_table(spark: SparkSession, sf_dir: str, cutoff: dt.datetime) -> DataFrame:
+    """Wide labelled shopper features at a cutoff, profile gaps 0, stored and read back."""
     t = _tables(spark, sf_dir)
     wide = FT.with_user_label(FT.user_features(t, cutoff, fill_profile=True), t.actions(), cutoff)
     return _stored(spark, sf_dir, wide, USER_TRAIN_STORE, cutoff)
@@ -248,21 +279,25 @@ PAIR_OUT = ("user_id", "sku_id", "cate", "brand")
 
 
 def pair_scoring_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pair features at the scoring cutoff as a feature map."""
     wide = pair_table(spark, sf_dir, C.SCORING_CUTOFF)
     return FT.feature_map(wide, PAIR_OUT, FT.PAIR_FEATURES)
 
 
 def pair_train_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled pair features at the pair training cutoff as a feature map."""
     wide = pair_train_table(spark, sf_dir, C.PAIR_TRAIN_CUTOFF)
     return FT.feature_map(wide, PAIR_OUT, FT.PAIR_FEATURES, extra=["label"])
 
 
 def user_scoring_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shopper features at the scoring cutoff as a feature map, profile gaps kept null."""
     wide = user_table(spark, sf_dir, C.SCORING_CUTOFF)
     return FT.feature_map(wide, ["user_id"], FT.USER_FEATURES)
 
 
 def user_train_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled shopper features at the user training cutoff as a feature map."""
     wide = user_train_table(spark, sf_dir, C.USER_TRAIN_CUTOFF)
     return FT.feature_map(wide, ["user_id"], FT.USER_FEATURES, extra=["label"])
 
@@ -377,18 +412,21 @@ def _stream_paths(spark: SparkSession, sf_dir: str, name: str):
 
 
 def stream_pair_action_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shopper features for the backtest, training and scoring cutoffs, in one table."""
     from cartsignal.streaming import actions as S
 
     return S.stream_pair_action_counts(spark, sf_dir, *_stream_paths(spark, sf_dir, "pair_action_counts"))
 
 
 def stream_daily_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-pair running type counts, maintained by a stream over the exports."""
     from cartsignal.streaming import actions as S
 
     return S.stream_daily_type_counts(spark, sf_dir, *_stream_paths(spark, sf_dir, "daily_type_counts"))
 
 
 def stream_dedupe_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events and distinct shoppers per day and type, maintained by a stream."""
     from cartsignal.streaming import actions as S
 
     return S.stream_dedupe_actions(spark, sf_dir, *_stream_paths(spark, sf_dir, "dedupe_actions"))
