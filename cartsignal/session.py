@@ -9,16 +9,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings for large runs: AQE re-plans joins at runtime (broadcasting sides that turn
-# out small, splitting skewed partitions, coalescing tiny ones).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by spark.checkpoint.dir.
 
