@@ -54,6 +54,14 @@ def save_model(spark: SparkSession, fitted: FittedModel, name: str) -> str:
     return path
 
 
+def model_saved(spark: SparkSession, name: str) -> bool:
+    """Whether save_model finished for this name (its metadata is written last)."""
+    try:
+        return spark.read.json(os.path.join(store_path(spark, "models", name), "meta")).first() is not None
+    except AnalysisException:
+        return False
+
+
 def load_model(spark: SparkSession, name: str) -> FittedModel | None:
     """A model saved by save_model, or None when none was saved (the metadata is written last)."""
     path = store_path(spark, "models", name)
@@ -179,7 +187,7 @@ def saved_member_scores(spark: SparkSession, sf_dir: str) -> DataFrame | None:
     """The member scores of an earlier rolling_cutoff_models run on this input, if every
     member's model and scores were saved."""
     for m in range(C.MEMBER_COUNT):
-        if load_model(spark, os.path.join(input_key(sf_dir), f"member_{m}")) is None:
+        if not model_saved(spark, os.path.join(input_key(sf_dir), f"member_{m}")):
             return None
     try:
         scores = read_score_dir(spark, member_score_folder(spark, sf_dir))
