@@ -57,3 +57,22 @@ def test_model_ignores_input_partitioning(planted):
     sa = sorted(tuple(r) for r in score(a, holdout, ["user_id"]).collect())
     sb = sorted(tuple(r) for r in score(b, holdout, ["user_id"]).collect())
     assert sa == sb
+
+
+def test_backtest_laws(spark):
+    import math
+    import os
+
+    from cartsignal import config as C
+    from cartsignal.operators.labels import pair_labels
+    from cartsignal.plans import model_jobs
+    from cartsignal.sources.tables import Tables
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = model_jobs.user_backtest(spark, data).collect()
+    n = pair_labels(Tables(spark, data).actions(), C.USER_TRAIN_CUTOFF).count()
+    assert sorted(r["trial"] for r in rows) == list(range(10))
+    for r in rows:
+        assert r["labels"] == math.ceil(n / 2)
+        assert 0 < r["picks"] <= C.USER_TOP_K
+        assert r["f11"] >= 0 and r["f11_distinct"] >= 0
