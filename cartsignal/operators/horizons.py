@@ -11,6 +11,7 @@ and brand, and its latest such row.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,40 @@ from cartsignal.functions.scalar import WEIGHT_TYPE, decay_weight, elapsed_days,
 from cartsignal.operators.activity import has_dims, time_slice
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_SHIFT = 2**31
+_TEN10 = 10**10
+_TEN20 = 10**20
+
+
+def _dec(value: int) -> Column:
+    return F.lit(Decimal(value)).cast("decimal(38,0)")
+
+
+def latest_key() -> Column:
+    """(time, cate, brand) as one decimal(38,0) that orders like the triple.
+
+    Microseconds since 1970 fill the high digits and the two shifted ints ten
+    digits each. A max over a number keeps the aggregate hash-based; a max over
+    a struct would force a sort of every row.
+    """
+    micros = F.timestamp_diff("MICROSECOND", lit_ts(_EPOCH), F.col("time")).cast("decimal(38,0)")
+    cate = (F.col("cate").cast("long") + F.lit(_SHIFT)).cast("decimal(38,0)")
+    brand = (F.col("brand").cast("long") + F.lit(_SHIFT)).cast("decimal(38,0)")
+    return (micros * _dec(_TEN20) + cate * _dec(_TEN10) + brand).cast("decimal(38,0)")
+
+
+def decode_latest(key: Column) -> Column:
+    """The (cate, brand) struct of a latest_key; null stays null."""
+    ten10 = _dec(_TEN10)
+    brand = F.pmod(key, ten10)
+    cate = F.pmod(F.floor(key / ten10), ten10)
+    return F.when(key.isNotNull(), F.struct(
+        (cate.cast("long") - F.lit(_SHIFT)).cast("int").alias("cate"),
+        (brand.cast("long") - F.lit(_SHIFT)).cast("int").alias("brand"),
+    ))
+
+
 def horizon_count_columns(horizons=HORIZONS) -> list[str]:
     return [f"action_{i}d_{k}" for i in horizons for k in ACTION_TYPES]
 
@@ -45,7 +80,7 @@ def _slotted(actions: DataFrame, cutoff: dt.datetime, horizons, keys, with_weigh
         cols += [
             has_dims().alias("_dims"),
             decay_weight(elapsed_days(F.col("time"), cutoff)).alias("_w"),
-            F.when(has_dims(), F.struct("time", "cate", "brand")).alias("_latest"),
+            F.when(has_dims(), latest_key()).alias("_latest_key"),
         ]
     return rows.select(*cols)
 
@@ -65,8 +100,8 @@ def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZ
     Columns: user_id, sku_id, action_{i}d_{k} over all rows; exact decimal
     decayed sums _w{i}_{k} over rows with known category and brand;
     _first_slot, the first horizon with such a row (null when none); and
-    _latest, the struct (time, cate, brand) of the latest such row, the largest
-    cate and then brand winning ties on time.
+    _latest, the struct (cate, brand) of the latest such row, the largest cate
+    and then brand winning ties on time.
     """
     rows = _slotted(actions, cutoff, horizons, ["user_id", "sku_id"], with_weights=True)
     zero = F.lit(0).cast(WEIGHT_TYPE)
@@ -87,8 +122,8 @@ def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZ
         *counts,
         *weights,
         F.min(F.when(F.col("_dims"), F.col("_slot"))).alias("_first_slot"),
-        F.max("_latest").alias("_latest"),
-    )
+        F.max("_latest_key").alias("_latest_key"),
+    ).withColumn("_latest", decode_latest(F.col("_latest_key"))).drop("_latest_key")
 
 
 def user_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
