@@ -48,4 +48,4 @@ def materialize(rows):
     spark = rows.sparkSession
     path = store_path(spark, "work", uuid.uuid4().hex)
     rows.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
