@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartsignal.llm.decontamination import benchmark_leaks
+from cartsignal.llm.language import language_predictions
+from cartsignal.llm.language_model import language_model_scores
 from cartsignal.llm.mixing import mix_documents
 from cartsignal.llm.near_duplicates import near_duplicates
+from cartsignal.llm.neighbours import nearest_neighbours
 from cartsignal.llm.quality import quality_scores
 from cartsignal.llm.sharding import shard_documents
+from cartsignal.llm.token_lengths import default_vocabulary, encoded_lengths, length_histogram
+from cartsignal.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +47,28 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, learning from part of the labels."""
     return quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document, learning from part of the labels."""
+    return toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every context limit keeps of the documents' tokens."""
+    return length_histogram(encoded_lengths(table(spark, data_dir, "documents"), default_vocabulary()))
+
+
+def document_language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a word model learned from six sevenths of them."""
+    return language_model_scores(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document."""
+    return language_predictions(table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"))

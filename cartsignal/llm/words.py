@@ -19,6 +19,9 @@ SLICE_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+_NO_LETTER = np.ones(256, bool)     # every byte beyond ASCII counts as part of a letter
+_NO_LETTER[65:91] = _NO_LETTER[97:123] = _NO_LETTER[128:] = False
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -93,14 +96,17 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """Find and hash the words of all texts; `lower` treats A-Z as a-z."""
+def words(texts: pa.Array, lower: bool = True, letters: bool = False) -> Words:
+    """Find and hash the words of all texts; `lower` treats A-Z as a-z.
+
+    With `letters`, words are runs of letters instead, so punctuation ends them.
+    """
     data, offsets = text_bytes(texts)
     size = len(data)
     if size == 0:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~_SPACE[data]
+    inside = ~(_NO_LETTER if letters else _SPACE)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][np.diff(offsets) > 0]
