@@ -10,8 +10,10 @@ No step handles all pairs of a group of copies:
 * documents with equal sets are one node, found by a grouped minimum;
 * in each bucket, every node is first compared with the smallest one only, which
   joins most of a group of near copies;
-* only nodes of a bucket that are then still in different components are compared
-  with each other, by their signatures, in blocks of bounded size.
+* nodes of a bucket that are then still in different components are compared by their
+  signatures, in blocks of bounded size, and those that may be linked form families;
+* each family's documents are compared in full, again in blocks, and only links that
+  join different components are passed on.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from cartsignal.session import materialize
 
 BANDS, ROWS = 24, 4
 SIMILAR_PERCENT = 80
-BLOCK = 512             # nodes of a bucket that one comparison block holds
+BLOCK = 256             # nodes that one side of a comparison holds
 GROUP_LINKS = 2_000     # candidate links that one confirming group holds, on average
 
 
@@ -110,6 +112,16 @@ def least_agreement(size: int, percent: int, miss: float = 1e-7) -> int:
     return size
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether 100 * |both| >= percent * |either|, for sorted distinct values."""
+    if not len(x) or not len(y) or 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    at = np.searchsorted(y, x)
+    at[at == len(y)] = 0
+    shared = int(np.count_nonzero(y[at] == x))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose documents' full shingle sets are similar enough.
 
@@ -129,53 +141,97 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
         for part in text_slices(members.to_batches()):
             sets, first = distinct(*shingles(words(part.column("text")), width))
             found.update((d, sets[first[i]:first[i + 1]]) for i, d in enumerate(part.column("doc_id").to_pylist()))
-        keep = []
-        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
-            x, y = found.get(a), found.get(b)
-            if x is None or y is None or 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                keep.append(False)
-                continue
-            at = np.searchsorted(y, x)
-            at[at == len(y)] = 0
-            shared = int(np.count_nonzero(y[at] == x)) if len(y) else 0
-            keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
+        none = np.zeros(0, np.uint64)
+        keep = [similar(found.get(a, none), found.get(b, none), percent) for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist())]
         return links.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.groupBy("cell").cogroup(texts.groupBy("place")).applyInArrow(confirm, "a long, b long")
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's nodes, in different components, whose signatures allow the similarity.
+def _block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Cut each group of rows into blocks, and repeat the rows for every pair (i, j) of its blocks.
+
+    `mine` tells the block a row is in. `rows` has node and the group's key.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    cut = rows.join(sizes, key).withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    cut = cut.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    return cut.withColumn("i", F.least("mine", "other")).withColumn("j", F.greatest("mine", "other")).drop("blocks", "other")
+
+
+def _alike(group: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Of one pair of blocks: each row that has others of its kind, those rows, and the shared labels.
 
-    `members` has bucket, node, component, n_shingles and sketch. A large bucket is cut
-    into blocks, and each pair of blocks is compared by itself.
+    Others are of another component, of a size that allows the similarity, and agree in enough
+    signature coordinates. The caller may merge labels between the steps.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).filter("low <> high")
-    cut = members.join(sizes.select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")), "bucket")
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cut = cut.withColumn("mine", mine).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    cut = cut.select("bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine",
-                     "node", "component", "n_shingles", "sketch")
+    node, label = group["node"].to_numpy(), group["component"].to_numpy().copy()
+    size, mine = group["n_shingles"].to_numpy(), group["mine"].to_numpy()
+    sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
+    i, j, least = group["i"][0].as_py(), group["j"][0].as_py(), least_agreement(BANDS * ROWS, percent)
+    left, right = np.flatnonzero(mine == i), np.flatnonzero(mine == j)
+    for at in left:
+        near = right[(label[right] != label[at]) & (node[right] > node[at] if i == j else True)]
+        near = near[100 * np.minimum(size[near], size[at]) >= percent * np.maximum(size[near], size[at])]
+        near = near[np.count_nonzero(sketch[near] == sketch[at], axis=1) >= least]
+        if len(near):
+            yield at, near, label
+
+
+def _families(members: DataFrame, percent: int) -> DataFrame:
+    """Group nodes whose signatures allow links that are still missing: node, family.
+
+    `members` has bucket, node, component, n_shingles and sketch. Each comparison gives just
+    the pairs that join its nodes into families, fewer than it has nodes.
+    """
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     keys = ["bucket", "i", "j"]
-    least = least_agreement(BANDS * ROWS, percent)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches, keys):
-            node, label = group["node"].to_numpy(), group["component"].to_numpy()
-            size, mine = group["n_shingles"].to_numpy(), group["mine"].to_numpy()
-            sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
-            i, j = group["i"][0].as_py(), group["j"][0].as_py()
-            left, right = np.flatnonzero(mine == i), np.flatnonzero(mine == j)
-            for at in left:
-                near = right[(label[right] != label[at]) & (node[right] > node[at] if i == j else True)]
-                near = near[100 * np.minimum(size[near], size[at]) >= percent * np.maximum(size[near], size[at])]
-                near = near[np.count_nonzero(sketch[near] == sketch[at], axis=1) >= least]
-                if len(near):
-                    pair = np.sort(np.stack([np.full(len(near), node[at]), node[near]]), axis=0)
-                    yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], ["a", "b"])
-
-    return cut.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long").distinct()
+            node, pairs = group["node"].to_numpy(), []
+            family = np.arange(len(node))
+            for at, near, _ in _alike(group, percent):
+                others, first = np.unique(family[near], return_index=True)
+                joined = others != family[at]
+                pairs += [(int(node[at]), int(node[near[f]])) for f in first[joined]]
+                family[np.isin(family, others)] = family[at]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], ["a", "b"])
+
+    cut = _block_pairs(members.join(mixed.select("bucket"), "bucket"), "bucket").select(
+        *keys, "mine", "node", "component", "n_shingles", "sketch")
+    joined = components(cut.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"))
+    families = joined.withColumnRenamed("component", "family")
+    return families.unionByName(families.select(F.col("family").alias("node"), "family").distinct())
+
+
+def _missing_links(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) within families that join different components.
+
+    `members` has family, node, component, n_shingles and sketch. Links that join what a
+    comparison has already joined are left out, so there are fewer links than nodes in it.
+    """
+    keys = ["family", "i", "j"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("text is not null")
+    cut = _block_pairs(members, "family").join(texts, "node").select(
+        *keys, "mine", "node", "component", "n_shingles", "sketch", "text")
+
+    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _runs(batches, keys):
+            node, sets, pairs = group["node"].to_numpy(), [], []
+            for part in text_slices(group.select(["text"]).to_batches()):
+                found, first = distinct(*shingles(words(part.column("text")), width))
+                sets += [found[a:b] for a, b in zip(first[:-1], first[1:])]
+            for at, near, label in _alike(group, percent):
+                for other in near:
+                    if label[other] != label[at] and similar(sets[at], sets[other], percent):
+                        pairs.append((int(node[at]), int(node[other])))
+                        label[label == label[other]] = label[at]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], ["a", "b"])
+
+    return cut.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(confirm, "a long, b long")
 
 
 def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -227,11 +283,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERC
     stars = buckets.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(confirmed(stars, docs, width, percent))
 
-    labels = components(links)
-    members = (buckets.select("bucket", "node").distinct()
-               .join(nodes.select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "node")
-               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    more = confirmed(_open_pairs(members, percent), docs, width, percent)
+    sketches = nodes.select("node", "n_shingles", "sketch").dropDuplicates(["node"]).join(components(links), "node", "left")
+    sketches = materialize(sketches.withColumn("component", F.coalesce("component", "node")))
+    families = _families(buckets.select("bucket", "node").distinct().join(sketches, "node"), percent)
+    more = _missing_links(families.join(sketches, "node"), docs, width, percent)
     labels = components(links.unionByName(more))
 
     roots = classes.join(labels, "node", "left").select("high", "low", F.coalesce("component", "node").alias("root"))
