@@ -118,7 +118,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest(F.col("start"), F.col("block") * block_words))
     uses = mix_slots(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
-    taken = (pieces.withColumn("words", words).join(uses, ["source_key", "block"])
+    # The slots come from a row for each source, which makes them look small enough to broadcast; they are not.
+    taken = (pieces.withColumn("words", words).join(uses.hint("merge"), ["source_key", "block"])
              .groupBy("source_key", "start").agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
     found = laid.join(taken, ["source_key", "start"], "left").join(targets, "source_key")
     return found.select("doc_id", "source", "size", "source_size", "target",
