@@ -181,23 +181,23 @@ def _alike(group: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.
 def _families(members: DataFrame, percent: int) -> DataFrame:
     """Group nodes whose signatures allow links that are still missing: node, family.
 
-    `members` has bucket, node, component, n_shingles and sketch. Each comparison gives just
-    the pairs that join its nodes into families, fewer than it has nodes.
+    `members` has bucket, node, component, n_shingles and sketch. Each comparison joins its
+    nodes into families and gives one pair for each node, with its family's smallest.
     """
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     keys = ["bucket", "i", "j"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _runs(batches, keys):
-            node, pairs = group["node"].to_numpy(), []
+            node = group["node"].to_numpy()
             family = np.arange(len(node))
             for at, near, _ in _alike(group, percent):
-                others, first = np.unique(family[near], return_index=True)
-                joined = others != family[at]
-                pairs += [(int(node[at]), int(node[near[f]])) for f in first[joined]]
-                family[np.isin(family, others)] = family[at]
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], ["a", "b"])
+                family[np.isin(family, family[near])] = family[at]
+            least = np.full(len(node), np.iinfo(np.int64).max)
+            np.minimum.at(least, family, node)
+            joined = np.flatnonzero(least[family] < node)
+            if len(joined):
+                yield pa.RecordBatch.from_arrays([pa.array(node[joined]), pa.array(least[family[joined]])], ["a", "b"])
 
     cut = _block_pairs(members.join(mixed.select("bucket"), "bucket"), "bucket").select(
         *keys, "mine", "node", "component", "n_shingles", "sketch")
@@ -275,18 +275,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERC
     profiles = materialize(document_profiles(docs, width))
     filled = profiles.filter("n_shingles > 0")
     classes = materialize(filled.groupBy("high", "low").agg(F.min("doc_id").alias("node")))
-    nodes = filled.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
+    nodes = materialize(filled.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node"))
 
     entries = nodes.select("node", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("bucket"), "node")
     shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot <> last")
     buckets = materialize(entries.join(shared.select("bucket", "pivot"), "bucket"))
+    # All documents' texts are shuffled once; what follows works on those that share a bucket.
+    candidates = buckets.select(F.col("node").alias("doc_id")).distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi"))
     stars = buckets.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(confirmed(stars, docs, width, percent))
+    links = materialize(confirmed(stars, texts, width, percent))
 
     sketches = nodes.select("node", "n_shingles", "sketch").dropDuplicates(["node"]).join(components(links), "node", "left")
     sketches = materialize(sketches.withColumn("component", F.coalesce("component", "node")))
     families = _families(buckets.select("bucket", "node").distinct().join(sketches, "node"), percent)
-    more = _missing_links(families.join(sketches, "node"), docs, width, percent)
+    more = _missing_links(families.join(sketches, "node"), texts, width, percent)
     labels = components(links.unionByName(more))
 
     roots = classes.join(labels, "node", "left").select("high", "low", F.coalesce("component", "node").alias("root"))
