@@ -28,10 +28,10 @@ _NONE = np.uint32(0xFFFFFFFF)
 class ItemIndex:
     """Test items of bounded size in all, ready to be searched for."""
 
-    def __init__(self, ids: list[int], texts: list[str], width: int):
+    def __init__(self, ids: list[int | None], texts: list[str], width: int):
         found = words(pa.array(texts, pa.string()))
         self.sets, self.first = distinct(*shingles(found, width))
-        self.ids = np.array(ids, np.int64)
+        self.ids = ids
         sizes = np.diff(self.first)
         long_enough = np.diff(found.first) >= width
         signs = signatures(self.sets, self.first, COORDINATES)
@@ -117,8 +117,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 5, percent:
                     at = np.minimum(np.searchsorted(sets[text], wanted), len(sets[text]) - 1)
                     shared = int(np.count_nonzero(sets[text][at] == wanted))
                     if 100 * shared >= percent * len(wanted):
-                        item_id = known.ids[item]
-                        rows.append((doc_ids[text], int(item_id), shared, len(wanted), shared / len(wanted)))
+                        rows.append((doc_ids[text], known.ids[item], shared, len(wanted), shared / len(wanted)))
                 if rows:
                     names = ["doc_id", "item_id", "n_shared", "n_shingles", "containment"]
                     kinds = [pa.int64()] * 4 + [pa.float64()]
