@@ -185,14 +185,15 @@ def approx_distinct(
     alias: str,
     start: dt.datetime,
     end: dt.datetime,
-    rsd: float = 0.01,
+    sketch_bits: int = 14,
 ) -> DataFrame:
-    """Per key, a HyperLogLog++ estimate of the distinct values of another column.
+    """Per key, a HyperLogLog estimate of the distinct values of another column.
 
-    Sketches merge map-side, so a hot key costs one sketch per task, not its rows.
+    The sketch counts small sets almost exactly and keeps 2**sketch_bits registers for
+    large ones. Sketches merge map-side, so a hot key costs one sketch per task, not its rows.
     """
     return time_slice(actions, start, end).groupBy(key).agg(
-        F.approx_count_distinct(counted, rsd).cast("long").alias(alias)
+        F.hll_sketch_estimate(F.hll_sketch_agg(counted, F.lit(sketch_bits))).cast("long").alias(alias)
     )
 
 

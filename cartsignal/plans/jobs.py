@@ -191,8 +191,13 @@ def _store(spark: SparkSession, sf_dir: str, *parts: str) -> str:
     return store_path(spark, input_key(sf_dir), *parts)
 
 
+def _new_store(spark: SparkSession, sf_dir: str, name: str) -> str:
+    """A new folder for a table written whole, so results read from earlier runs stay intact."""
+    return _store(spark, sf_dir, name, uuid.uuid4().hex)
+
+
 def _stored(spark: SparkSession, sf_dir: str, rows: DataFrame, name: str, cutoff=None) -> DataFrame:
-    path = _store(spark, sf_dir, name)
+    path = _new_store(spark, sf_dir, name)
     if cutoff is None:
         write_table(rows, path)
         return read_table(spark, path)
@@ -314,7 +319,7 @@ def ingested_tables(spark: SparkSession, sf_dir: str) -> Tables:
     """
     from cartsignal.sources.ingest import ingest_actions, valid_log
 
-    path = _store(spark, sf_dir, "action_log")
+    path = _new_store(spark, sf_dir, "action_log")
     ingest_actions(spark, _action_paths(sf_dir), path, C.HISTORY_START, C.SCORING_CUTOFF)
     return Tables(spark, sf_dir, log=valid_log(spark, path))
 
@@ -331,7 +336,7 @@ def for_each_cutoff(fn, cutoffs, workers: int = 4):
 
 def pair_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair features for the member cutoffs and the scoring cutoff, in one table."""
-    path = _store(spark, sf_dir, PAIR_STORE)
+    path = _new_store(spark, sf_dir, PAIR_STORE)
     t = ingested_tables(spark, sf_dir)
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(PAIR_STORE_CUTOFFS))
     for_each_cutoff(lambda c: write_cutoff(FT.pair_features(t, c, history=history), path, c), PAIR_STORE_CUTOFFS)
@@ -342,7 +347,7 @@ def pair_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shopper features for the backtest, training and scoring cutoffs, in one table."""
-    path = _store(spark, sf_dir, USER_STORE)
+    path = _new_store(spark, sf_dir, USER_STORE)
     t = ingested_tables(spark, sf_dir)
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, max(USER_STORE_CUTOFFS))
     for_each_cutoff(lambda c: write_cutoff(FT.user_features(t, c, history=history), path, c), USER_STORE_CUTOFFS)
@@ -372,7 +377,7 @@ def action_log_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the monthly exports into the validated log, partitioned by event day."""
     from cartsignal.sources.ingest import ingest_actions, valid_log
 
-    path = _store(spark, sf_dir, "action_log")
+    path = _new_store(spark, sf_dir, "action_log")
     ingest_actions(spark, _action_paths(sf_dir), path, C.HISTORY_START, C.SCORING_CUTOFF)
     return valid_log(spark, path)
 
@@ -382,7 +387,7 @@ def pair_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     from cartsignal.plans.upsert import upsert_days
     from cartsignal.sources.ingest import ingest_actions, valid_log
 
-    log_path = _store(spark, sf_dir, "action_log")
+    log_path = _new_store(spark, sf_dir, "action_log")
     ingest_actions(spark, _action_paths(sf_dir), log_path, C.HISTORY_START, C.SCORING_CUTOFF)
     last = (C.SCORING_CUTOFF - dt.timedelta(days=1)).date()
     return upsert_days(spark, valid_log(spark, log_path), _store(spark, sf_dir, "pair_totals"), C.HISTORY_START.date(), last)
@@ -412,21 +417,22 @@ def _stream_paths(spark: SparkSession, sf_dir: str, name: str):
 
 
 def stream_pair_action_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shopper features for the backtest, training and scoring cutoffs, in one table."""
+    """Per-pair running type counts, maintained by a stream over the exports."""
     from cartsignal.streaming import actions as S
 
     return S.stream_pair_action_counts(spark, sf_dir, *_stream_paths(spark, sf_dir, "pair_action_counts"))
 
 
 def stream_daily_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-pair running type counts, maintained by a stream over the exports."""
+    """Events and distinct shoppers per day and type, maintained by a stream."""
     from cartsignal.streaming import actions as S
 
     return S.stream_daily_type_counts(spark, sf_dir, *_stream_paths(spark, sf_dir, "daily_type_counts"))
 
 
 def stream_dedupe_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Events and distinct shoppers per day and type, maintained by a stream."""
+    """Each distinct action once, however often it was delivered."""
     from cartsignal.streaming import actions as S
 
     return S.stream_dedupe_actions(spark, sf_dir, *_stream_paths(spark, sf_dir, "dedupe_actions"))
+

@@ -8,8 +8,10 @@ cutoff members) train concurrently as separate Spark jobs of one session.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from cartsignal.plans import jobs as J
 from cartsignal.plans.models import BoostParams, FittedModel, feature_array, fit_boosted_trees, log_loss, score
 from cartsignal.session import input_key, store_path
 from cartsignal.sources.scores import read_score_dir, write_member_scores
-from cartsignal.sources.tables import Tables
+from cartsignal.sources.tables import ACTION_LOG_TABLES, Tables, table_path
 
 # The pair model reads the candidate's event category and brand, then the feature table.
 PAIR_MODEL_FEATURES = ("cate", "brand") + FT.PAIR_FEATURES
@@ -41,73 +43,80 @@ def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wide.select("user_id", "sku_id", "label", feature_array(PAIR_MODEL_FEATURES).alias("features"))
 
 
+def model_name(spark: SparkSession, sf_dir: str, kind: str, cutoff: dt.datetime, params: BoostParams) -> str:
+    """Name of a saved model: changed input files, cutoffs, settings or features give another one."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = [spark.read.parquet(table_path(sf_dir, t)).select(stamp.alias("f")).distinct().agg(F.bit_xor("f")).first()[0]
+             for t in (*ACTION_LOG_TABLES, "shoppers", "skus", "comment_snapshots")]
+    features = PAIR_MODEL_FEATURES if kind.startswith(("pair", "member")) else USER_MODEL_FEATURES
+    told = hashlib.sha1(repr((files, cutoff, params, features)).encode()).hexdigest()[:12]
+    return os.path.join(input_key(sf_dir), kind, told)
+
+
 def save_model(spark: SparkSession, fitted: FittedModel, name: str) -> str:
-    """Save the MLlib model and its kept round count and holdout curve."""
+    """Save the MLlib model and its holdout curve in a new folder, then an entry that names the folder."""
+    run = uuid.uuid4().hex
     path = store_path(spark, "models", name)
-    fitted.model.write().overwrite().save(os.path.join(path, "trees"))
+    fitted.model.write().save(os.path.join(path, run, "trees"))
     curve = spark.createDataFrame(
         [(r, float(v)) for r, v in enumerate(fitted.holdout_losses, start=1)], "round INT, log_loss DOUBLE"
     )
-    curve.write.mode("overwrite").parquet(os.path.join(path, "holdout_log_loss"))
-    meta = spark.createDataFrame([(fitted.rounds, json.dumps(list(fitted.features)))], "rounds INT, features STRING")
-    meta.write.mode("overwrite").json(os.path.join(path, "meta"))
+    curve.write.parquet(os.path.join(path, run, "holdout_log_loss"))
+    meta = spark.createDataFrame([(run, fitted.rounds, fitted.shift, json.dumps(list(fitted.features)))],
+                                 "run STRING, rounds INT, shift DOUBLE, features STRING")
+    meta.write.mode("append").json(os.path.join(path, "meta"))
     return path
 
 
-def model_saved(spark: SparkSession, name: str) -> bool:
-    """Whether save_model finished for this name (its metadata is written last)."""
+def _saved(spark: SparkSession, name: str):
+    """The entry of a completely saved model, or None."""
     try:
-        return spark.read.json(os.path.join(store_path(spark, "models", name), "meta")).first() is not None
+        return spark.read.json(os.path.join(store_path(spark, "models", name), "meta")).orderBy("run").first()
     except AnalysisException:
-        return False
+        return None
 
 
 def load_model(spark: SparkSession, name: str) -> FittedModel | None:
-    """A model saved by save_model, or None when none was saved (the metadata is written last)."""
-    path = store_path(spark, "models", name)
-    try:
-        meta = spark.read.json(os.path.join(path, "meta")).first()
-    except AnalysisException:
-        return None
+    """A model saved by save_model, or None when none was saved."""
+    meta = _saved(spark, name)
     if meta is None:
         return None
-    model = GBTClassificationModel.load(os.path.join(path, "trees"))
-    return FittedModel(model, tuple(json.loads(meta["features"])), int(meta["rounds"]), [])
+    model = GBTClassificationModel.load(os.path.join(store_path(spark, "models", name), meta["run"], "trees"))
+    return FittedModel(model, tuple(json.loads(meta["features"])), int(meta["rounds"]), float(meta["shift"]), [])
 
 
-def pair_model(spark: SparkSession, sf_dir: str) -> FittedModel:
-    """The pair model of train_boosted_trees for this input: loaded if saved, else trained."""
-    saved = load_model(spark, os.path.join(input_key(sf_dir), "pair_model"))
-    if saved is not None:
-        return saved
-    fitted, _ = train_pair_model(spark, sf_dir, C.PAIR_TRAIN_CUTOFF, "pair_model")
-    return fitted
+def pair_model(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = C.PAIR_TRAIN_CUTOFF) -> FittedModel:
+    """The pair model of this input and training cutoff: loaded if saved, else trained."""
+    saved = load_model(spark, model_name(spark, sf_dir, "pair_model", cutoff, PAIR_PARAMS))
+    return saved or train_pair_model(spark, sf_dir, cutoff)[0]
 
 
-def train_pair_model(spark: SparkSession, sf_dir: str, cutoff: dt.datetime, name: str):
+def train_pair_model(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = C.PAIR_TRAIN_CUTOFF):
     """Fit the pair model on the labelled table at `cutoff`; returns (model, holdout rows)."""
     wide = J.pair_train_table(spark, sf_dir, cutoff).withColumn("_holdout", holdout_flag())
     fitted = fit_boosted_trees(
         wide.where(~F.col("_holdout")), wide.where(F.col("_holdout")), PAIR_MODEL_FEATURES, PAIR_PARAMS
     )
-    save_model(spark, fitted, os.path.join(input_key(sf_dir), name))
+    save_model(spark, fitted, model_name(spark, sf_dir, "pair_model", cutoff, PAIR_PARAMS))
     return fitted, wide.where(F.col("_holdout"))
 
 
 def train_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the pair model at the training cutoff; the holdout rows with their probability."""
-    fitted, holdout = train_pair_model(spark, sf_dir, C.PAIR_TRAIN_CUTOFF, "pair_model")
+    fitted, holdout = train_pair_model(spark, sf_dir)
     return score(fitted, holdout, ["user_id", "sku_id", "label"])
 
 
-def score_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every scoring-cutoff candidate with the pair model's purchase probability."""
-    return score(pair_model(spark, sf_dir), J.pair_table(spark, sf_dir, C.SCORING_CUTOFF), ["user_id", "sku_id"])
+def score_candidates(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime = C.PAIR_TRAIN_CUTOFF,
+                     cutoff: dt.datetime = C.SCORING_CUTOFF) -> DataFrame:
+    """Every candidate at `cutoff` with the purchase probability of the pair model trained at `train_cutoff`."""
+    return score(pair_model(spark, sf_dir, train_cutoff), J.pair_table(spark, sf_dir, cutoff), ["user_id", "sku_id"])
 
 
-def pair_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pair_purchase_model(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime = C.PAIR_TRAIN_CUTOFF,
+                        cutoff: dt.datetime = C.SCORING_CUTOFF) -> DataFrame:
     """Each shopper's likeliest product among the 1,500 highest-scored candidates."""
-    scored = score_candidates(spark, sf_dir)
+    scored = score_candidates(spark, sf_dir, train_cutoff, cutoff)
     return best_product_per_user(scored, C.PAIR_TOP_K, "prob")
 
 
@@ -119,7 +128,7 @@ def _user_model(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime, nam
         wide.where(~F.col("_holdout")), wide.where(F.col("_holdout")), USER_MODEL_FEATURES, USER_PARAMS,
         keys=("user_id",),
     )
-    save_model(spark, fitted, os.path.join(input_key(sf_dir), name))
+    save_model(spark, fitted, model_name(spark, sf_dir, name, train_cutoff, USER_PARAMS))
     return fitted
 
 
@@ -129,9 +138,10 @@ def _user_picks(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime, pic
     return top_k(scored, C.USER_TOP_K, "prob", ("user_id",))
 
 
-def user_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 1,500 shoppers likeliest to buy in the five days after the scoring cutoff."""
-    return _user_picks(spark, sf_dir, C.USER_TRAIN_CUTOFF, C.SCORING_CUTOFF, "user_model")
+def user_purchase_model(spark: SparkSession, sf_dir: str, train_cutoff: dt.datetime = C.USER_TRAIN_CUTOFF,
+                        cutoff: dt.datetime = C.SCORING_CUTOFF) -> DataFrame:
+    """The 1,500 shoppers likeliest to buy in the five days after `cutoff`."""
+    return _user_picks(spark, sf_dir, train_cutoff, cutoff, "user_model")
 
 
 def user_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,8 +151,13 @@ def user_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return f11_score(picks, repeated_half_sample(labels))
 
 
-def member_score_folder(spark: SparkSession, sf_dir: str) -> str:
-    return store_path(spark, input_key(sf_dir), "member_scores")
+def member_score_folder(spark: SparkSession, sf_dir: str, run: str) -> str:
+    """Where one run of the members' fits keeps their scores."""
+    return store_path(spark, _members_name(spark, sf_dir), run)
+
+
+def _members_name(spark: SparkSession, sf_dir: str) -> str:
+    return model_name(spark, sf_dir, "member_scores", C.PAIR_TRAIN_CUTOFF, PAIR_PARAMS)
 
 
 def _fit_member(spark: SparkSession, sf_dir: str, member: int, wide: DataFrame, candidates: DataFrame, folder: str) -> None:
@@ -150,7 +165,7 @@ def _fit_member(spark: SparkSession, sf_dir: str, member: int, wide: DataFrame,
     fitted = fit_boosted_trees(
         wide.where(~F.col("_holdout")), wide.where(F.col("_holdout")), PAIR_MODEL_FEATURES, PAIR_PARAMS
     )
-    save_model(spark, fitted, os.path.join(input_key(sf_dir), f"member_{member}"))
+    save_model(spark, fitted, model_name(spark, sf_dir, f"member_{member}", C.MEMBER_CUTOFFS[member], PAIR_PARAMS))
     write_member_scores(score(fitted, candidates, ["user_id", "sku_id"]), folder, member)
 
 
@@ -165,11 +180,14 @@ def rolling_cutoff_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = FT.HistoryCounts(t.actions(), C.HISTORY_START, C.SCORING_CUTOFF)
     candidates = J.pair_table(spark, sf_dir, C.SCORING_CUTOFF, t, history)
     tables = J.for_each_cutoff(lambda c: J.pair_train_table(spark, sf_dir, c, t, history), C.MEMBER_CUTOFFS)
-    folder = member_score_folder(spark, sf_dir)
+    run = uuid.uuid4().hex
+    folder = member_score_folder(spark, sf_dir, run)
     with ThreadPoolExecutor(max_workers=C.MEMBER_COUNT) as pool:
         done = [pool.submit(_fit_member, spark, sf_dir, m, tables[m], candidates, folder) for m in range(C.MEMBER_COUNT)]
         for f in done:
             f.result()
+    done_runs = os.path.join(store_path(spark, _members_name(spark, sf_dir)), "complete")
+    spark.createDataFrame([(run,)], "run STRING").write.mode("append").parquet(done_runs)
     return read_score_dir(spark, folder).where(F.col("member").between(0, C.MEMBER_COUNT - 1))
 
 
@@ -184,17 +202,13 @@ def ensemble_purchase_picks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def saved_member_scores(spark: SparkSession, sf_dir: str) -> DataFrame | None:
-    """The member scores of an earlier rolling_cutoff_models run on this input, if every
-    member's model and scores were saved."""
-    for m in range(C.MEMBER_COUNT):
-        if not model_saved(spark, os.path.join(input_key(sf_dir), f"member_{m}")):
-            return None
+    """The member scores of an earlier complete rolling_cutoff_models run on the same input, or None."""
+    done_runs = os.path.join(store_path(spark, _members_name(spark, sf_dir)), "complete")
     try:
-        scores = read_score_dir(spark, member_score_folder(spark, sf_dir))
-        members = scores.select("member").distinct().count()
+        run = spark.read.schema("run STRING").parquet(done_runs).orderBy("run").first()
     except AnalysisException:
         return None
-    return scores if members >= C.MEMBER_COUNT else None
+    return read_score_dir(spark, member_score_folder(spark, sf_dir, run["run"])) if run else None
 
 
 def pair_model_holdout_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The table is kept as one version per applied day: version d holds the totals
 after merging day d, written from version d - 1 and day d's counts. A version is
-visible only once its write has committed, so a restart resumes after the last
+used only once it is marked as applied, so a restart resumes after the last
 committed day, and re-merging a day rewrites the same version from the same
 inputs, which changes nothing. Merging is a union of the previous totals and
 the day's per-pair counts followed by one aggregate (no join), so new pairs
@@ -41,21 +41,12 @@ def merge(totals: DataFrame | None, counts: DataFrame) -> DataFrame:
 
 
 def applied_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Days whose version has committed files.
-
-    Files move into a version folder only when its write job commits, so a
-    write cut short leaves no visible version.
-    """
+    """Days whose version is complete: each is marked in a small table after its write has ended."""
     try:
-        files = spark.read.parquet(root).inputFiles()
+        marks = spark.read.schema("day DATE").parquet(os.path.join(root, "applied"))
+        return sorted({r["day"] for r in marks.collect()})
     except AnalysisException:
         return []
-    days = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("v="):
-                days.add(dt.date.fromisoformat(part[2:]))
-    return sorted(days)
 
 
 def upsert_days(spark: SparkSession, log: DataFrame, root: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -67,5 +58,6 @@ def upsert_days(spark: SparkSession, log: DataFrame, root: str, first: dt.date,
         totals = spark.read.parquet(version_path(root, prev)) if prev else None
         counts = day_counts(log.where(F.col("day") == F.lit(day)))
         merge(totals, counts).write.mode("overwrite").parquet(version_path(root, day))
+        spark.createDataFrame([(day,)], "day DATE").coalesce(1).write.mode("append").parquet(os.path.join(root, "applied"))
         prev, day = day, day + dt.timedelta(days=1)
     return spark.read.parquet(version_path(root, last)).select(*TOTAL_COLUMNS)

@@ -34,8 +34,12 @@ def store_path(spark: SparkSession, *parts: str) -> str:
 
 
 def input_key(root: str) -> str:
-    """Short stable name for an input folder, so stores of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    """Short stable name for an input folder, so stores of different inputs never mix.
+
+    URLs count as they are; only paths of the local file system are made absolute.
+    """
+    name = root.rstrip("/") if ":/" in root else os.path.abspath(root)
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:12]
 
 
 def materialize(rows):

@@ -24,13 +24,15 @@ from cartsignal.sources.tables import ACTION_COLUMNS, ACTION_SCHEMA
 ACTION_GLOB = "action_log_*.parquet"
 
 
-def action_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The monthly exports of a folder as a stream, a few files per micro-batch."""
+def action_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The monthly exports of a folder as a stream; an export is a file or a folder of part files.
+
+    A micro-batch takes files up to `bytes_per_batch`, and one file at least.
+    """
     return (
         spark.readStream.schema(ACTION_SCHEMA)
-        .option("pathGlobFilter", ACTION_GLOB)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{folder}/{ACTION_GLOB}")
         .select(*ACTION_COLUMNS)
     )
 
@@ -64,10 +66,11 @@ def run_upsert(aggregate: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def read_upsert(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
-    """The current table of an epoch log: each key's row from its latest epoch."""
-    log = spark.read.parquet(out_path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    """The current table of an epoch log of running counts.
+
+    Counts only grow, so each key's largest values are those of its latest epoch.
+    """
+    return spark.read.parquet(out_path).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
 
 
 def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str) -> None:

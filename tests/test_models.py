@@ -28,7 +28,7 @@ def planted(spark):
 def test_planted_signal_is_learned(planted):
     train = planted.where(F.pmod("user_id", F.lit(5)) != 0)
     holdout = planted.where(F.pmod("user_id", F.lit(5)) == 0)
-    params = BoostParams(max_rounds=40, patience=10, first_fit_rounds=20, max_depth=3)
+    params = BoostParams(max_rounds=40, patience=10, first_share=0.5, max_depth=3)
     fitted = fit_boosted_trees(train, holdout, ("noise", "cart"), params, keys=("user_id",))
     assert 1 <= fitted.rounds <= 40
     scored = score(fitted, holdout, ["user_id", "label"]).collect()
@@ -42,7 +42,7 @@ def test_planted_signal_is_learned(planted):
 def test_equal_features_get_equal_scores(planted):
     train = planted.where(F.pmod("user_id", F.lit(5)) != 0)
     holdout = planted.where(F.pmod("user_id", F.lit(5)) == 0)
-    fitted = fit_boosted_trees(train, holdout, ("cart",), BoostParams(max_rounds=10, patience=5, first_fit_rounds=10),
+    fitted = fit_boosted_trees(train, holdout, ("cart",), BoostParams(max_rounds=10, patience=5, first_share=0.5),
                                keys=("user_id",))
     scored = score(fitted, planted, ["cart"]).groupBy("cart").agg(F.countDistinct("prob").alias("n"))
     assert scored.where("n > 1").count() == 0
@@ -51,7 +51,7 @@ def test_equal_features_get_equal_scores(planted):
 def test_model_ignores_input_partitioning(planted):
     train = planted.where(F.pmod("user_id", F.lit(5)) != 0)
     holdout = planted.where(F.pmod("user_id", F.lit(5)) == 0)
-    params = BoostParams(max_rounds=8, patience=4, first_fit_rounds=8, max_depth=3)
+    params = BoostParams(max_rounds=8, patience=4, first_share=0.5, max_depth=3)
     a = fit_boosted_trees(train, holdout, ("noise", "cart"), params, keys=("user_id",))
     b = fit_boosted_trees(train.repartition(7, "noise"), holdout.repartition(3), ("noise", "cart"), params, keys=("user_id",))
     sa = sorted(tuple(r) for r in score(a, holdout, ["user_id"]).collect())
