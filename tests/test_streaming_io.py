@@ -69,3 +69,13 @@ def test_approx_distinct_within_five_percent(spark, data, job, key, counted, ali
     got = getattr(jobs, job)(spark, data).join(exact, key, "full")
     assert got.where(F.col(alias).isNull() | F.col("exact").isNull()).count() == 0
     assert got.where(F.abs(F.col(alias) - F.col("exact")) > F.col("exact") * 0.05).count() == 0
+
+
+def test_stream_reads_exports_stored_as_folders(spark, sf001, tmp_path):
+    from cartsignal.streaming.actions import stream_daily_type_counts
+
+    for month in ("201602", "201603", "201604"):
+        spark.read.parquet(f"{sf001}/action_log_{month}.parquet").repartition(3).write.parquet(f"{tmp_path}/action_log_{month}.parquet")
+    runs = [stream_daily_type_counts(spark, str(folder), f"{tmp_path}/{name}", f"{tmp_path}/{name}_checkpoint")
+            for folder, name in ((sf001, "files"), (tmp_path, "folders"))]
+    assert sorted(runs[0].collect()) == sorted(runs[1].collect())
