@@ -146,20 +146,23 @@ def conversion_ratios(
     return counts.select(key, *ratio_columns(cols, spec, f"{kind}_"))
 
 
-def daily_type_counts(actions: DataFrame, key: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def daily_type_counts(actions: DataFrame, keys, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Per key and event day, the count of each action type: the reusable base of
     every history window that starts and ends at midnight."""
     rows = time_slice(actions, start, end)
-    return rows.groupBy(key, F.to_date("time").alias("day")).agg(*type_count_aggs())
+    return rows.groupBy(*keys, F.to_date("time").alias("day")).agg(*type_count_aggs())
 
 
-def ratios_from_daily(daily: DataFrame, key: str, start: dt.datetime, end: dt.datetime, kind: str = "user") -> DataFrame:
-    """conversion_ratios over [start, end) (midnights) from daily_type_counts."""
+def summed_counts(counts: DataFrame, keys) -> DataFrame:
+    """Type counts summed over coarser keys."""
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
+def ratios_from_counts(counts: DataFrame, key: str, kind: str = "user") -> DataFrame:
+    """conversion_ratios of rows that hold type counts, summed per key."""
     spec = USER_RATIOS if kind == "user" else PRODUCT_RATIOS
-    window = daily.where(F.col("day").between(F.lit(start.date()), F.lit((end - dt.timedelta(days=1)).date())))
-    counts = window.groupBy(key).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
     cols = {k: F.col(f"action_{k}") for k in ACTION_TYPES}
-    return counts.select(key, *ratio_columns(cols, spec, f"{kind}_"))
+    return summed_counts(counts, [key]).select(key, *ratio_columns(cols, spec, f"{kind}_"))
 
 
 def product_popularity(actions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

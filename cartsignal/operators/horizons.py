@@ -97,7 +97,8 @@ def horizon_counts(actions: DataFrame, keys, cutoff: dt.datetime, horizons=HORIZ
 def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
     """One row per pair with a row in the longest horizon.
 
-    Columns: user_id, sku_id, action_{i}d_{k} over all rows; exact decimal
+    Columns: user_id, sku_id, action_{i}d_{k} over all rows; _events, the number
+    of rows; exact decimal
     decayed sums _w{i}_{k} over rows with known category and brand;
     _first_slot, the first horizon with such a row (null when none); and
     _latest, the struct (cate, brand) of the latest such row, the largest cate
@@ -120,6 +121,7 @@ def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZ
     ]
     return rows.groupBy("user_id", "sku_id").agg(
         *counts,
+        F.count(F.lit(1)).alias("_events"),
         *weights,
         F.min(F.when(F.col("_dims"), F.col("_slot"))).alias("_first_slot"),
         F.max("_latest_key").alias("_latest_key"),

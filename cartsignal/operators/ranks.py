@@ -3,15 +3,17 @@
 rank = 1 + the number of rows in the same group with a strictly larger value,
 so ties share the lowest rank. A plain rank() window would put every row of a
 group into one task, and one product may hold a large share of all pairs. Here
-rows are first reduced to (group, value, count) with a map-side partial
-aggregate, which collapses ties; the window then runs over distinct values
-only, and the ranks join back on (group, value). AQE can broadcast the value
-table when it is small, or split skewed join partitions when it is not.
+only sums above zero are ranked. They are first reduced to (group, value, count)
+with a map-side partial aggregate, which collapses ties; the window then runs
+over distinct values only, and the ranks join back on (group, value). AQE can
+broadcast the value table when it is small, or split skewed join partitions when
+it is not. A zero sum ranks right after all sums above zero, so its rank follows
+from one count per group, and zero sums cost no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, HORIZONS
@@ -20,10 +22,11 @@ from cartsignal.operators.horizons import weight_sum_column
 RANK_KINDS = (("sort", "user_id"), ("isort", "sku_id"))
 
 
-def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str) -> DataFrame:
+def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str, wanted: Column | None = None) -> DataFrame:
     """Add rank_col: 1 + number of rows of the same group with a larger value.
 
-    value_cols are compared in order (lexicographically), all descending.
+    value_cols are compared in order (lexicographically), all descending. All rows
+    count; with `wanted`, only rows that meet it are returned.
     """
     group_cols = list(group_cols)
     value_cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
@@ -36,6 +39,8 @@ def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str) -> D
         *value_cols,
         (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
     )
+    if wanted is not None:
+        rows = rows.where(wanted)
     return rows.join(ranked, [*group_cols, *value_cols], "inner")
 
 
@@ -58,37 +63,64 @@ def rank_columns(horizons=HORIZONS) -> list[str]:
     return [rank_name(kind, i, k) for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES]
 
 
-def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Per pair of pair_recent_activity, sort_{i}d_{k} and isort_{i}d_{k}; 0 where inactive.
+def _above_name(kind: str, i: int, k: int) -> str:
+    return f"_above_{rank_name(kind, i, k)}"
 
-    A pair is active in horizon i when it has a row with known category and
-    brand there; only active pairs are ranked, so zero sums tie for last.
+
+def positive_ranks(activity: DataFrame, horizons=HORIZONS, kinds=RANK_KINDS, wanted: Column | None = None) -> DataFrame:
+    """Per pair of pair_recent_activity, the rank of every decayed sum above zero; null for the others.
+
+    All pairs are ranked; with `wanted`, a condition on activity, only the pairs that meet
+    it are returned. Pairs without a sum above zero have no row.
     """
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("horizon"), F.lit(k).alias("type"),
-                 F.col(weight_sum_column(i, k)).alias("w"))
+    spots = [(i, k) for i in horizons for k in ACTION_TYPES]
+    wanted = F.lit(True) if wanted is None else F.coalesce(wanted, F.lit(False))
+    sides = []
+    for side, (_, group) in enumerate(kinds):
+        entries = F.array(*[
+            F.struct(F.lit(side * len(spots) + at).alias("_spot"), F.col(weight_sum_column(i, k)).alias("w"))
+            for at, (i, k) in enumerate(spots)
+        ])
+        long = activity.select(F.col(group).alias("_group"), "user_id", "sku_id", wanted.alias("_wanted"), F.inline(entries))
+        sides.append(long.where(F.col("w") > 0).select(
+            "_group", "_spot", "user_id", "sku_id", "_wanted", *exact_key(F.col("w"))))
+    long = sides[0]
+    for side in sides[1:]:
+        long = long.unionByName(side)
+    ranked = rank_descending(long, ["_group", "_spot"], VALUE_KEY, "_rank", F.col("_wanted"))
+    names = [rank_name(kind, i, k) for kind, _ in kinds for i, k in spots]
+    return ranked.groupBy("user_id", "sku_id").agg(*[
+        F.max(F.when(F.col("_spot") == F.lit(at), F.col("_rank"))).alias(name) for at, name in enumerate(names)
+    ])
+
+
+def positive_counts(activity: DataFrame, kind: str, horizons=HORIZONS) -> DataFrame:
+    """Per shopper (kind 'sort') or product ('isort'), the number of its pairs with a decayed sum above zero."""
+    return activity.groupBy(dict(RANK_KINDS)[kind]).agg(*[
+        F.count_if(F.col(weight_sum_column(i, k)) > 0).cast("int").alias(_above_name(kind, i, k))
         for i in horizons for k in ACTION_TYPES
     ])
-    long = (
-        activity.where(F.col("_first_slot").isNotNull())
-        .select("user_id", "sku_id", "_first_slot", F.inline(entries))
-        .where(F.col("horizon") >= F.col("_first_slot"))
-        .drop("_first_slot")
-    )
-    # Both sides in one pass: each row appears once keyed by its user and once by its product.
-    sides = [
-        long.select(F.lit(side).alias("_side"), F.col(group).alias("_group"), "user_id", "sku_id", "horizon", "type",
-                    *exact_key(F.col("w")))
-        for side, (_, group) in enumerate(RANK_KINDS)
-    ]
-    ranked = rank_descending(sides[0].unionByName(sides[1]), ["_side", "_group", "horizon", "type"], VALUE_KEY, "_rank")
-    picks = []
-    for i in horizons:
-        for side, (kind, _) in enumerate(RANK_KINDS):
-            for k in ACTION_TYPES:
-                hit = (F.col("_side") == F.lit(side)) & (F.col("horizon") == F.lit(i)) & (F.col("type") == F.lit(k))
-                picks.append(F.coalesce(F.max(F.when(hit, F.col("_rank"))), F.lit(0)).alias(rank_name(kind, i, k)))
-    return ranked.groupBy("user_id", "sku_id").agg(*picks)
+
+
+def complete_rank(kind: str, i: int, k: int) -> Column:
+    """The rank on rows that have _first_slot and the columns of positive_ranks and positive_counts.
+
+    A pair is active in horizon i when it has a row with known category and brand
+    there; its zero sums tie for last. Inactive pairs get 0.
+    """
+    last = F.when(F.col("_first_slot") <= F.lit(i), F.col(_above_name(kind, i, k)) + F.lit(1))
+    return F.coalesce(F.col(rank_name(kind, i, k)), last, F.lit(0)).alias(rank_name(kind, i, k))
+
+
+def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS, kinds=RANK_KINDS) -> DataFrame:
+    """Per pair of pair_recent_activity, sort_{i}d_{k} and isort_{i}d_{k}; 0 where inactive."""
+    active = activity.where(F.col("_first_slot").isNotNull())
+    rows = active.select("user_id", "sku_id", "_first_slot").join(
+        positive_ranks(active, horizons, kinds), ["user_id", "sku_id"], "left")
+    for kind, group in kinds:
+        rows = rows.join(positive_counts(active, kind, horizons), group, "left")
+    return rows.select("user_id", "sku_id", *[
+        complete_rank(kind, i, k) for i in horizons for kind, _ in kinds for k in ACTION_TYPES])
 
 
 def horizon_ranks_long(wide: DataFrame, horizons=HORIZONS) -> DataFrame:
@@ -110,14 +142,5 @@ def multi_horizon_ranks(activity: DataFrame, horizons=HORIZONS) -> DataFrame:
 
 def single_horizon_ranks(activity: DataFrame, kind: str, days: int = 7) -> DataFrame:
     """sort_k (kind 'sort') or isort_k (kind 'isort') from pair_recent_activity over one horizon."""
-    group = dict(RANK_KINDS)[kind]
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("type"), F.col(weight_sum_column(days, k)).alias("w"))
-        for k in ACTION_TYPES
-    ])
-    long = activity.where(F.col("_first_slot").isNotNull()).select("user_id", "sku_id", F.inline(entries))
-    long = long.select("user_id", "sku_id", "type", *exact_key(F.col("w")))
-    ranked = rank_descending(long, [group, "type"], VALUE_KEY, kind)
-    return ranked.groupBy("user_id", "sku_id").agg(*[
-        F.max(F.when(F.col("type") == F.lit(k), F.col(kind))).alias(f"{kind}_{k}") for k in ACTION_TYPES
-    ])
+    wide = horizon_ranks_wide(activity, (days,), ((kind, dict(RANK_KINDS)[kind]),))
+    return wide.withColumnsRenamed({rank_name(kind, days, k): f"{kind}_{k}" for k in ACTION_TYPES})

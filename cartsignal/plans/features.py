@@ -1,10 +1,9 @@
 """Pair and shopper feature tables at a cutoff.
 
-Both are built as one plan: a single aggregate of the recent window supplies
-counts, decayed sums and ranks; history ratios and profiles are keyed
-aggregates joined once each. Joins are grouped by key (pair, then user, then
-product) so consecutive joins reuse one partitioning, and AQE broadcasts the
-dimension sides when they are small. Feature columns come out in a fixed order
+A single stored aggregate of the recent window supplies counts, decayed sums,
+ranks and popularity, and one read of the history supplies all ratios. What is
+known of a user, and of a product, is joined first; candidates then meet each of
+the two tables once, and AQE broadcasts them when they are small. Feature columns come out in a fixed order
 and as doubles, ready for a vector assembler.
 """
 
@@ -16,17 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, HISTORY_START, HORIZONS, LABEL_DAYS, TARGET_CATE
+from cartsignal.functions.scalar import trend_score
 from cartsignal.operators.activity import (
     PRODUCT_RATIO_COLUMNS,
     USER_RATIO_COLUMNS,
     USER_RATIOS,
     WEIGHT_COLUMNS,
+    action_counts,
     conversion_ratios,
     daily_type_counts,
-    lookback,
-    product_popularity,
     ratio_columns,
-    ratios_from_daily,
+    ratios_from_counts,
+    summed_counts,
 )
 from cartsignal.operators.horizons import (
     horizon_count_columns,
@@ -45,7 +45,14 @@ from cartsignal.operators.profiles import (
     user_profile,
     user_profile_at_cutoff,
 )
-from cartsignal.operators.ranks import horizon_ranks_wide, rank_columns
+from cartsignal.operators.ranks import (
+    RANK_KINDS,
+    complete_rank,
+    positive_counts,
+    positive_ranks,
+    rank_columns,
+    rank_name,
+)
 from cartsignal.session import materialize
 from cartsignal.sources.tables import Tables
 
@@ -97,26 +104,36 @@ def pair_candidates(tables: Tables, cutoff: dt.datetime, target_cate: int = TARG
 
 
 class HistoryCounts:
-    """Daily per-user and per-product type counts, computed once and stored, so
-    the history ratios of many cutoffs sum small daily tables instead of
-    rescanning the log for each cutoff."""
+    """Type counts over the whole history per user and per product, from one read of the log.
+
+    With `daily`, counts are kept by event day, so the history ratios of many cutoffs
+    (midnights) sum small stored tables instead of reading the log for each cutoff.
+    """
 
-    def __init__(self, actions: DataFrame, start: dt.datetime, end: dt.datetime):
-        self.start = start
-        self.users = materialize(daily_type_counts(actions, "user_id", start, end))
-        self.products = materialize(daily_type_counts(actions, "sku_id", start, end))
+    def __init__(self, actions: DataFrame, start: dt.datetime, end: dt.datetime, daily: bool = True):
+        self.start, self.end, self.daily = start, end, daily
+        if daily:
+            pairs = materialize(daily_type_counts(actions, PAIR_KEYS, start, end))
+            self.users = materialize(summed_counts(pairs, ["user_id", "day"]))
+            self.products = materialize(summed_counts(pairs, ["sku_id", "day"]))
+        else:
+            self.users = self.products = materialize(action_counts(actions, PAIR_KEYS, start, end))
 
     def ratios(self, kind: str, cutoff: dt.datetime) -> DataFrame:
-        daily, key = (self.users, "user_id") if kind == "user" else (self.products, "sku_id")
-        return ratios_from_daily(daily, key, self.start, cutoff, kind)
+        counts, key = (self.users, "user_id") if kind == "user" else (self.products, "sku_id")
+        if self.daily:
+            counts = counts.where(F.col("day").between(F.lit(self.start.date()), F.lit((cutoff - dt.timedelta(days=1)).date())))
+        elif cutoff != self.end:
+            raise ValueError("these counts hold for one cutoff only")
+        return ratios_from_counts(counts, key, kind)
 
 
-def history_ratios(actions: DataFrame, kind: str, start: dt.datetime, cutoff: dt.datetime,
-                   history: HistoryCounts | None) -> DataFrame:
-    if history is not None:
-        return history.ratios(kind, cutoff)
-    key = "user_id" if kind == "user" else "sku_id"
-    return conversion_ratios(actions, key, start, cutoff, kind)
+def pair_popularity(activity: DataFrame, days: int) -> DataFrame:
+    """product_popularity over the longest horizon, `days`, of pair_recent_activity."""
+    counts = {k: F.col(f"action_{days}d_{k}") for k in ACTION_TYPES}
+    summed = activity.groupBy("sku_id").agg(
+        F.sum("_events").alias("cnt"), *[F.sum(c).alias(f"action_{days}d_{k}") for k, c in counts.items()])
+    return summed.select("sku_id", "cnt", trend_score(counts).alias("trend"))
 
 
 def pair_features(
@@ -137,38 +154,41 @@ def pair_features(
     """
     actions = tables.actions()
     longest = max(horizons)
-    # Candidates, counts and both rank sides all read this one aggregate.
+    # Candidates, counts, popularity and both rank sides all read this one aggregate.
     activity = materialize(pair_recent_activity(actions, cutoff, horizons))
-    ranks = horizon_ranks_wide(activity, horizons)
+    history = history or HistoryCounts(actions, history_start, cutoff, daily=False)
     candidates = target_candidates(activity, target_cate).select(
         "user_id",
         "sku_id",
         "cate",
         "brand",
+        "_first_slot",
         *[F.col(weight_sum_column(longest, k)).cast("double").alias(f"weight_{k}") for k in ACTION_TYPES],
         *horizon_count_columns(horizons),
     )
-    user_ratios = history_ratios(actions, "user", history_start, cutoff, history)
-    product_ratios = history_ratios(actions, "product", history_start, cutoff, history)
-    popularity = product_popularity(actions, *lookback(cutoff, longest))
-    products = product_profile(tables.skus()).withColumnsRenamed({"cate": "sku_cate", "brand": "sku_brand"})
-    comments = comment_profile(tables.comments(), comments_before)
-
-    wide = (
-        candidates.join(ranks, list(PAIR_KEYS), "left")
+    ranks = positive_ranks(activity, horizons, wanted=F.col("_latest.cate") == F.lit(target_cate))
+    users = (
+        positive_counts(activity, "sort", horizons)
         .join(user_profile(tables.shoppers()), "user_id", "left")
-        .join(user_ratios, "user_id", "left")
-        .join(products, "sku_id", "left")
-        .join(comments, "sku_id", "left")
-        .join(product_ratios, "sku_id", "left")
-        .join(popularity, "sku_id", "left")
+        .join(history.ratios("user", cutoff), "user_id", "left")
+    )
+    products = (
+        positive_counts(activity, "isort", horizons)
+        .join(pair_popularity(activity, longest), "sku_id", "left")
+        .join(product_profile(tables.skus()).withColumnsRenamed({"cate": "sku_cate", "brand": "sku_brand"}), "sku_id", "left")
+        .join(comment_profile(tables.comments(), comments_before), "sku_id", "left")
+        .join(history.ratios("product", cutoff), "sku_id", "left")
     )
+    # One join attaches everything known of a product, the last one, so a hot product's pairs can be split.
+    wide = candidates.join(ranks, list(PAIR_KEYS), "left").join(users, "user_id", "left").join(products, "sku_id", "left")
+    computed = {rank_name(kind, i, k): complete_rank(kind, i, k)
+                for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES}
     return wide.select(
         "user_id",
         "sku_id",
         "cate",
         "brand",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in pair_feature_names(horizons)],
+        *[F.coalesce(computed.get(c, F.col(c)).cast("double"), F.lit(0.0)).alias(c) for c in pair_feature_names(horizons)],
     )
 
 
@@ -200,7 +220,8 @@ def user_features(
     recent = recent.select(
         "*", *ratio_columns(counts, USER_RATIOS, "user_", f"_{longest}d")
     )
-    all_time = history_ratios(actions, "user", history_start, cutoff, history).select(
+    ratios = history.ratios("user", cutoff) if history else conversion_ratios(actions, "user_id", history_start, cutoff, "user")
+    all_time = ratios.select(
         "user_id", *[F.col(c).alias(f"{c}_all") for c in USER_RATIO_COLUMNS]
     )
     profile = user_profile_at_cutoff(tables.shoppers(), cutoff)

@@ -315,13 +315,14 @@ def ingested_tables(spark: SparkSession, sf_dir: str) -> Tables:
     """The input tables with the action log ingested once into day partitions.
 
     Jobs that look at many cutoffs read the log many times; on the
-    day-partitioned log each window reads only its own days.
+    day-partitioned log each window reads only its own days. Rows in quarantine
+    count too, as they do in the jobs that read the exports.
     """
-    from cartsignal.sources.ingest import ingest_actions, valid_log
+    from cartsignal.sources.ingest import ingest_actions, every_row
 
     path = _new_store(spark, sf_dir, "action_log")
     ingest_actions(spark, _action_paths(sf_dir), path, C.HISTORY_START, C.SCORING_CUTOFF)
-    return Tables(spark, sf_dir, log=valid_log(spark, path))
+    return Tables(spark, sf_dir, log=every_row(spark, path))
 
 
 def for_each_cutoff(fn, cutoffs, workers: int = 4):
@@ -383,14 +384,11 @@ def action_log_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pair_counts_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-pair running counts, merged from the day-partitioned log one day at a time."""
+    """Per-pair running counts of the whole log, merged one day at a time."""
     from cartsignal.plans.upsert import upsert_days
-    from cartsignal.sources.ingest import ingest_actions, valid_log
 
-    log_path = _new_store(spark, sf_dir, "action_log")
-    ingest_actions(spark, _action_paths(sf_dir), log_path, C.HISTORY_START, C.SCORING_CUTOFF)
     last = (C.SCORING_CUTOFF - dt.timedelta(days=1)).date()
-    return upsert_days(spark, valid_log(spark, log_path), _store(spark, sf_dir, "pair_totals"), C.HISTORY_START.date(), last)
+    return upsert_days(spark, _tables(spark, sf_dir).actions(), _store(spark, sf_dir, "pair_totals"), C.HISTORY_START.date(), last)
 
 
 def feature_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:

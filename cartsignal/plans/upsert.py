@@ -1,10 +1,11 @@
 """Running per-pair action counts, merged into a stored table one day at a time.
 
-The table is kept as one version per applied day: version d holds the totals
-after merging day d, written from version d - 1 and day d's counts. A version is
-used only once it is marked as applied, so a restart resumes after the last
-committed day, and re-merging a day rewrites the same version from the same
-inputs, which changes nothing. Merging is a union of the previous totals and
+Version d of the table holds the totals after merging day d, written from version
+d - 1 and day d's counts. A version is used only once it is marked as applied, so a
+restart resumes after the last committed day, and a day already applied is not merged
+again. Only the days still to merge are read from the log, in one pass. A version made
+on the way is deleted once the next one is marked; the version that an earlier run
+ended with stays, for its readers. Merging is a union of the previous totals and
 the day's per-pair counts followed by one aggregate (no join), so new pairs
 insert and existing pairs add up in the same step.
 """
@@ -13,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from cartsignal.operators.activity import COUNT_COLUMNS, type_count_aggs
+from cartsignal.operators.activity import COUNT_COLUMNS, time_slice, type_count_aggs
 
 TOTAL_COLUMNS = ("user_id", "sku_id") + COUNT_COLUMNS + ("last_time",)
 
@@ -27,8 +29,12 @@ def version_path(root: str, day: dt.date) -> str:
     return os.path.join(root, f"v={day.isoformat()}")
 
 
-def day_counts(day_rows: DataFrame) -> DataFrame:
-    return day_rows.groupBy("user_id", "sku_id").agg(*type_count_aggs(), F.max("time").alias("last_time"))
+def day_counts(log: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per event day and pair, its type counts and latest time, for the days from first to last."""
+    start = dt.datetime.combine(first, dt.time())
+    rows = time_slice(log, start, dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1))
+    return rows.groupBy(F.to_date("time").alias("day"), "user_id", "sku_id").agg(
+        *type_count_aggs(), F.max("time").alias("last_time"))
 
 
 def merge(totals: DataFrame | None, counts: DataFrame) -> DataFrame:
@@ -49,15 +55,32 @@ def applied_days(spark: SparkSession, root: str) -> list[dt.date]:
         return []
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def upsert_days(spark: SparkSession, log: DataFrame, root: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Merge each day of `log` (with a `day` column) from first to last; return the final totals."""
-    done = [d for d in applied_days(spark, root) if first <= d <= last]
-    day = (done[-1] + dt.timedelta(days=1)) if done else first
-    prev = done[-1] if done else None
+    """Merge each day of `log` from first to last that is not applied yet; return the totals after `last`.
+
+    `last` may not lie before the last applied day, since older totals are not kept.
+    """
+    done = applied_days(spark, root)
+    prev, made = (done[-1] if done else None), None
+    if prev and prev > last:
+        raise ValueError(f"days up to {prev} are already merged")
+    day = prev + dt.timedelta(days=1) if prev else first
+    if day <= last:
+        days = os.path.join(root, "days", uuid.uuid4().hex)
+        counts = day_counts(log, day, last)
+        counts.repartitionByRange("day", "user_id", "sku_id").write.partitionBy("day").parquet(days)
+        schema = counts.schema
     while day <= last:
         totals = spark.read.parquet(version_path(root, prev)) if prev else None
-        counts = day_counts(log.where(F.col("day") == F.lit(day)))
-        merge(totals, counts).write.mode("overwrite").parquet(version_path(root, day))
+        new = spark.read.schema(schema).parquet(days).where(F.col("day") == F.lit(day))
+        merge(totals, new).write.mode("overwrite").parquet(version_path(root, day))
         spark.createDataFrame([(day,)], "day DATE").coalesce(1).write.mode("append").parquet(os.path.join(root, "applied"))
-        prev, day = day, day + dt.timedelta(days=1)
+        if made:
+            _delete(spark, version_path(root, made))
+        prev, made, day = day, day, day + dt.timedelta(days=1)
     return spark.read.parquet(version_path(root, last)).select(*TOTAL_COLUMNS)

@@ -16,7 +16,7 @@ from cartsignal.operators import ranks as R
 from cartsignal.operators.evaluation import f11_score
 from cartsignal.operators.selection import best_product_per_user, repeated_half_sample
 from cartsignal.plans import features as FT
-from cartsignal.sources.tables import COMMENT_SCHEMA, Tables
+from cartsignal.sources.tables import ACTION_SCHEMA, COMMENT_SCHEMA, Tables
 from tests import fixtures as X
 
 T = dt.datetime(2016, 4, 16)
@@ -69,6 +69,17 @@ def test_horizon_ranks_zero_when_inactive(acts):
     assert wide[(3, 12)]["isort_7d_3"] == 1
 
 
+def test_zero_sums_rank_last_without_rows(spark):
+    # Made-up pairs: one product, three shoppers with carts, two that only browsed, one without category.
+    at = dt.datetime(2016, 4, 15, 12)
+    log = [(u, 7, at - dt.timedelta(days=d), None, k, c, 1) for u, d, k, c in
+           [(1, 0, 2, 8), (2, 0, 2, 8), (3, 1, 2, 8), (4, 0, 1, 8), (5, 0, 1, 8), (6, 0, 1, None)]]
+    activity = H.pair_recent_activity(spark.createDataFrame(log, ACTION_SCHEMA), T)
+    ranks = {r["user_id"]: r["isort_7d_2"] for r in R.horizon_ranks_wide(activity).collect()}
+    assert ranks == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+    assert R.positive_ranks(activity).where("isort_7d_2 is not null").count() == 3
+
+
 def test_ranks_ignore_partitioning(acts):
     a = R.multi_horizon_ranks(H.pair_recent_activity(acts, T)).collect()
     b = R.multi_horizon_ranks(H.pair_recent_activity(acts.repartition(5), T)).collect()

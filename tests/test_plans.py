@@ -37,3 +37,11 @@ def test_time_filters_reach_the_scan(spark, sf001):
     text = plan_text(jobs.pair_action_counts(spark, sf001))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time,2016-04-09T00:00), LessThan(time,2016-04-16T00:00)]" in text
     assert "ReadSchema: struct<user_id:bigint,sku_id:bigint,time:timestamp_ntz,type:int>" in text
+
+
+def test_pair_features_read_recent_days_and_history_once(spark, sf001, monkeypatch):
+    plans, store = [], FT.materialize
+    monkeypatch.setattr(FT, "materialize", lambda rows: plans.append(plan_text(rows)) or store(rows))
+    plans.append(plan_text(FT.pair_features(Tables(spark, sf001), T)))
+    reads = [line for text in plans for line in text.splitlines() if line.startswith("Location") and "action_log" in line]
+    assert len(reads) == 2

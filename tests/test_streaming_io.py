@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartsignal.operators import activity as A
 from cartsignal.plans import jobs
 from cartsignal.plans.jobs import RECENT
-from cartsignal.sources.tables import Tables
+from cartsignal.plans.upsert import upsert_days, version_path
+from cartsignal.sources.tables import ACTION_SCHEMA, Tables
 from tests.compare import _sort_key
 
 
@@ -48,15 +49,29 @@ def test_upsert_resumes_without_double_counting(spark, data):
     assert {r[:2]: r[2:8] for r in first} == streamed
 
 
-def test_ingest_keeps_every_row_once(spark, data):
-    from cartsignal.session import input_key, store_path
-    from cartsignal.sources.ingest import quarantined
-
-    valid = jobs.action_log_load(spark, data).count()
-    again = jobs.action_log_load(spark, data).count()
-    bad = quarantined(spark, store_path(spark, input_key(data), "action_log")).count()
-    assert valid == again
-    assert valid + bad == Tables(spark, data).actions().count()
+def test_upsert_resumes_after_a_write_cut_short(spark, tmp_path):
+    # Made-up log: one pair, one browse on each of four days.
+    days = [dt.date(2016, 3, d) for d in (1, 2, 3, 4)]
+    log = spark.createDataFrame([(1, 2, dt.datetime(2016, 3, d.day, 9), None, 1, 8, 1) for d in days], ACTION_SCHEMA)
+    root = str(tmp_path / "totals")
+    half = upsert_days(spark, log, root, days[0], days[1])
+    log.limit(0).write.parquet(version_path(root, days[2]))     # a version that was never marked as applied
+    assert [r["action_1"] for r in upsert_days(spark, log, root, days[0], days[3]).collect()] == [4]
+    assert [r["action_1"] for r in half.collect()] == [2]
+    kept = sorted(p.name for p in (tmp_path / "totals").glob("v=*"))
+    assert kept == ["v=2016-03-02", "v=2016-03-04"]
+
+
+def test_ingest_keeps_every_row_once(spark, data, tmp_path):
+    from cartsignal.config import HISTORY_START, SCORING_CUTOFF
+    from cartsignal.sources import ingest
+    from cartsignal.sources.tables import ACTION_LOG_TABLES, table_path
+
+    out = str(tmp_path / "log")
+    ingest.ingest_actions(spark, [table_path(data, t) for t in ACTION_LOG_TABLES], out, HISTORY_START, SCORING_CUTOFF)
+    valid, bad = ingest.valid_log(spark, out).count(), ingest.quarantined(spark, out).count()
+    assert valid == jobs.action_log_load(spark, data).count()
+    assert valid + bad == ingest.every_row(spark, out).count() == Tables(spark, data).actions().count()
 
 
 @pytest.mark.parametrize("job,key,counted,alias", [
