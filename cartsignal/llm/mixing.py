@@ -6,7 +6,7 @@ many slots as its target asks for, and a pseudorandom permutation deals all slot
 over the shards: the number of a source's slots in a shard is thus a multinomial draw,
 given the totals. A second permutation, one for each source, maps the source's slots to
 its blocks; it starts anew when all blocks are used, so blocks are used equally often,
-give or take one. Slots and blocks then meet in a join by block index.
+give or take one. Slots and the texts of the blocks then meet in a join by block index.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ SHARD_SLOTS = 8192      # blocks in an output shard
 PARTS = 4096            # each source's texts are laid out in so many parts
 SLOT_RUN = 65_536       # slots that one row is expanded to at a time
 WORD = r"[^\x20\x09-\x0D]+"
-
+SPACED_WORD = r"(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++)"
+LAST_SPACE = r"(?:[\x20\x09-\x0D]++\z)?"
 
 
 def scale(size: Column) -> tuple[Column, Column]:
@@ -89,9 +90,64 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                         (place % SHARD_SLOTS).alias("place"), "source_key", block.alias("block"))
 
 
+def sized_documents(docs: DataFrame) -> DataFrame:
+    """The documents with source_key, by which sources are told apart and ordered, and size in words."""
+    key = F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce(F.col("source").cast("string"), F.lit("")))
+    return docs.withColumn("source_key", key).withColumn(
+        "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+
+
+def laid_out(rows: DataFrame, sized: DataFrame, *ties: Column) -> DataFrame:
+    """Add start, the place of each row's first word in its source's stream of words.
+
+    `rows` and `sized` hold the same documents' doc_id, source_key and size; `ties` orders
+    rows that are equal in these.
+    """
+    part = F.pmod(F.xxhash64("doc_id", "size"), F.lit(PARTS))
+    before = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    parts = sized.groupBy("source_key", part.alias("part")).agg(F.sum("size").alias("size"))
+    parts = parts.select("source_key", "part", before(W.partitionBy("source_key").orderBy("part")).alias("part_start"))
+    within = W.partitionBy("source_key", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "size", *ties)
+    laid = rows.withColumn("part", part).withColumn("start", before(within)).join(parts, ["source_key", "part"])
+    return laid.withColumn("start", F.col("start") + F.col("part_start")).drop("part", "part_start")
+
+
+def drawn_pieces(docs: DataFrame, sized: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+    """The texts of the blocks in all slots, cut where documents meet.
+
+    Returns source_key and start (of the piece's document), shard, place, number (the
+    piece's, within its document) and document: the input row, whose text is the piece.
+    """
+    names = [c for c in docs.columns if c != "text"]
+    rows = sized_documents(docs.select(F.struct(*names).alias("others"), "text", "doc_id", "source")).filter("size > 0")
+    laid = laid_out(rows, sized, F.xxhash64("text"))
+    # The first piece fills up a block that is begun; the others start blocks of their own.
+    room = F.least(F.col("size"), block_words - F.col("start") % block_words).cast("string")
+    cut = F.concat(F.lit(rf"\A{SPACED_WORD}{{"), room, F.lit(rf"}}{LAST_SPACE}|{SPACED_WORD}{{1,{block_words}}}{LAST_SPACE}"))
+    pieces = laid.select("source_key", "start", "others", F.posexplode_outer(F.regexp_extract_all("text", cut, F.lit(0))).alias("number", "piece"))
+    pieces = pieces.withColumn("block", F.expr(f"start div {block_words}") + F.col("number"))
+    # The slots come from a row for each source, which makes them look small enough to broadcast; they are not.
+    found = pieces.join(mix_slots(targets, block_words).hint("merge"), ["source_key", "block"])
+    row = F.struct(*((F.col("piece") if c == "text" else F.col("others").getField(c)).alias(c) for c in docs.columns))
+    return found.select("source_key", "start", "shard", "place", "number", row.alias("document"))
+
+
+def mix_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
+               block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix itself: the texts of all drawn blocks.
+
+    Returns for each piece of a document in a block shard, place (the block's slot in the shard),
+    source_key, start and number, which order the pieces of a slot, and document: the input
+    row with all its columns, whose text is the piece, white space included. A source's words
+    differ from its target by about a block at most.
+    """
+    sized = materialize(sized_documents(docs).select("doc_id", "source_key", "size"))
+    return drawn_pieces(docs, sized, materialize(source_targets(sized, weights, most)), block_words)
+
+
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How many words the mix takes of each document.
+    """How many words the mix takes of each document, counted in the pieces that it holds.
 
     Returns for each input row doc_id, source, size (its words; null texts have none),
     source_size, target (its source's words in all, and in the mix) and taken, which
@@ -99,45 +155,15 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     target by about a block at most. Null is a source of its own, the last one. Texts without words
     give nothing. Which parts a source gives depends on doc_id and size alone, so reruns agree.
     """
-    key = F.concat(F.when(F.col("source").isNull(), "1").otherwise("0"), F.coalesce(F.col("source").cast("string"), F.lit("")))
-    sized = materialize(docs.select("doc_id", "source", key.alias("source_key"),
-                                    F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sized = materialize(sized_documents(docs).select("doc_id", "source", "source_key", "size"))
     targets = materialize(source_targets(sized, weights, most))
-
-    sized = sized.withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(PARTS)))
-    before = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    parts = sized.groupBy("source_key", "part").agg(F.sum("size").alias("size"))
-    parts = parts.select("source_key", "part", before(W.partitionBy("source_key").orderBy("part")).alias("part_start"))
-    within = W.partitionBy("source_key", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
-    laid = sized.withColumn("start", before(within)).join(parts, ["source_key", "part"]).withColumn(
-        "start", F.col("start") + F.col("part_start")).select("doc_id", "source", "source_key", "size", "start")
-    laid = materialize(laid)
-
-    pieces = laid.filter("size > 0").select("source_key", "start", "size", F.explode(
-        F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
-    words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-             - F.greatest(F.col("start"), F.col("block") * block_words))
-    uses = mix_slots(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("uses"))
-    # The slots come from a row for each source, which makes them look small enough to broadcast; they are not.
-    taken = (pieces.withColumn("words", words).join(uses.hint("merge"), ["source_key", "block"])
-             .groupBy("source_key", "start").agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
-    found = laid.join(taken, ["source_key", "start"], "left").join(targets, "source_key")
+    pieces = drawn_pieces(docs.select("doc_id", "source", "text"), sized, targets, block_words)
+    taken = pieces.groupBy("source_key", "start").agg(F.sum(F.regexp_count("document.text", F.lit(WORD))).alias("taken"))
+    found = laid_out(sized, sized).join(taken, ["source_key", "start"], "left").join(targets, "source_key")
     return found.select("doc_id", "source", "size", "source_size", "target",
                         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix as documents: each stands as often as its words are taken, with all its columns.
-
-    A share of a document counts as a chance, drawn from its doc_id: of documents taken one
-    and a half times, half stand once and half twice. Documents without words are not in the mix.
-    """
-    keys = ["doc_id", "size"]
-    share = mix_documents(docs).groupBy(*keys).agg(F.avg(F.col("taken") / F.col("size")).alias("share")).filter("share > 0")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_003)) / 1_000_003
-    copies = share.select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"),
-                          F.floor(F.col("share") + chance).cast("int").alias("copies")).filter("copies > 0")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.regexp_count("text", F.lit(WORD)).alias("words"))
-    found = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("mix_id")) & (F.col("words") == F.col("mix_size")))
-    found = found.withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-    return found.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
+    """The mix as rows like the documents: one for each piece, with its document's columns."""
+    return mix_pieces(docs).select("document.*")

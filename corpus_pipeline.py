@@ -1,8 +1,8 @@
 """From raw documents to sharded training data.
 
 Each stage is a function of (spark, docs, data_dir) that returns the documents it
-leaves; its result is written and read again before the next one starts. The last
-stage adds each document's shard and its slot in the shard.
+leaves; its result is written and read again before the next one starts. Mixing cuts
+them into pieces. The last stage adds each piece's shard and its slot in the shard.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out documents until the sources have their target weights."""
+    """Draw blocks of text until the sources have their target weights; a row is a document's piece of a block."""
     return mixed(docs)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of every document, and its slot there."""
+    """Add the shard of every piece, and its slot there."""
     return place(docs, F.col("doc_id"), F.xxhash64("text"), SHARDS)
 
 

@@ -14,7 +14,7 @@ from cartsignal.llm.decontamination import benchmark_leaks, decontaminated
 from cartsignal.llm.elias_fano import EliasFano
 from cartsignal.llm.language import language_predictions
 from cartsignal.llm.language_model import language_model_scores
-from cartsignal.llm.mixing import mix_documents, mixed
+from cartsignal.llm.mixing import mix_documents, mix_pieces, mixed
 from cartsignal.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cartsignal.llm.neighbours import nearest_neighbours
 from cartsignal.llm.quality import good_documents, quality_scores
@@ -141,6 +141,26 @@ def test_mix_takes_target_words(docs, rows, empty):
     assert mixed(docs).columns == docs.columns and mix_documents(empty).count() == 0
 
 
+def test_mix_holds_the_texts_of_its_blocks(spark):
+    draw = random.Random(2)
+    long_text = "  " + sentence(draw, 5_000).replace(" ", " \n", 900) + "\n"
+    rows = [(0, long_text, "en", "a", None, None)] + [(i, sentence(draw, 30), "en", "b", None, None) for i in range(1, 500)]
+    docs = spark.createDataFrame(rows, DOCS)
+    target = {r.source: r.target for r in mix_documents(docs).collect()}
+    words_in = Counter()
+    for r in mixed(docs).collect():
+        assert r.text in rows[r.doc_id][1] and r.lang == "en"
+        words_in[r.source] += len(WORD.findall(r.text))
+    assert all(abs(words_in[s] - target[s]) <= 128 for s in "ab")
+    slots, parts = Counter(), defaultdict(dict)
+    for r in mix_pieces(docs, weights=(1, 1)).collect():
+        slots[r.shard, r.place] += len(WORD.findall(r.document.text))
+        parts[r.document.doc_id][r.number] = r.document.text
+    assert sum(n != 64 for n in slots.values()) <= 6
+    whole = {i: "".join(t for _, t in sorted(p.items())) for i, p in parts.items()}
+    assert whole[0] == long_text
+
+
 def test_shards_hold_equal_counts(docs, rows, empty):
     got = shard_documents(docs, shards=5).collect()
     assert sorted((r["size"], r.text_crc32) for r in got) == sorted(
