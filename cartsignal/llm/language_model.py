@@ -1,11 +1,12 @@
 """A word language model in an Elias-Fano trie.
 
 The first level of the trie holds every word of the training texts, with its exact count;
-the second, every word's successors. The trie is cut into segments by the words' hashes,
-each built by one task and written to one file in the shared folder. A successor is coded
-relative to its context: the context's place in the first level, then 32 bits of the word's
-hash. These codes increase, so their high bits serve as the pointers from words to
-successors. Probabilities are smoothed by absolute discounting and kept in 8 bits.
+the second, every word's successors; the third, every word pair's. The trie is cut into
+segments by the first words' hashes, each built by one task and written to one file in the
+shared folder. A successor is coded relative to its context: the context's place in the level
+above, then 32 bits of the word's hash. These codes increase, so their high bits serve as the
+pointers from contexts to successors. Probabilities are smoothed by absolute discounting, each
+level by the one above, and kept in 8 bits.
 Scoring tasks map the files, so executors share one copy and load only the pages they use.
 """
 
@@ -52,17 +53,19 @@ def segment_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> U(58)).astype(np.int64)
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """Counts of all (context, token) pairs, packed by segment of the context.
+def count_triples(docs: DataFrame) -> DataFrame:
+    """Counts of all (context, token, next token) triples, packed by segment of the context.
 
-    Rows hold sorted contexts, how many successors each has, the successors' low 32 bits,
-    and the counts, as bytes: few rows and little to shuffle, whatever the number of pairs.
+    The end of a text is followed by another end, so that every pair is in some triple.
+    Rows hold sorted contexts, how many pairs each has, the pairs' tokens (low 32 bits), how many
+    triples each pair has, the triples' last tokens, and the counts, as bytes: few rows,
+    whatever the number of triples.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in text_slices(batches):
-            context, token, _ = token_pairs(part.column("text"))
-            held.append((context, token))
+            _, token, _ = token_pairs(part.column("text"))
+            held.append(token)
             size += len(token)
             if size >= FLUSH_TOKENS:
                 yield packed(held)
@@ -71,21 +74,46 @@ def count_pairs(docs: DataFrame) -> DataFrame:
             yield packed(held)
 
     def packed(held: list) -> pa.RecordBatch:
-        context, token = (np.concatenate(x) for x in zip(*held))
-        names, place = np.unique(np.concatenate([context, token]), return_inverse=True)
-        pairs, counts = np.unique(place[:len(context)] * len(names) + place[len(context):], return_counts=True)
-        context, token = names[pairs // len(names)], (names[pairs % len(names)] & U(0xFFFFFFFF)).astype(np.uint32)
+        # Contexts and next tokens are the neighbours, save at the ends of texts.
+        names, place = np.unique(np.concatenate([*held, [START, END]]), return_inverse=True)
+        (start, end), place = place[-2:], place[:-2]
+        before, after = np.append(start, place[:-1]), np.append(place[1:], end)
+        before[1:][place[:-1] == end] = start
+        after[place == end] = end
+        before *= len(names)
+        before += place
+        pairs, triples = np.unique(before, return_inverse=True)
+        del before, place
+        triples *= len(names)
+        triples += after
+        del after
+        triples, counts = np.unique(triples, return_counts=True)
+        owner, after = triples // len(names), low_bits(names[triples % len(names)])
+        context, token = names[pairs // len(names)], low_bits(names[pairs % len(names)])
         bounds = np.searchsorted(segment_of(context), np.arange(SEGMENTS + 1))
+        triple_bounds = np.searchsorted(owner, bounds)
+        sizes = np.bincount(owner, minlength=len(pairs)).astype(np.uint32)
         rows = []
         for s in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[s], bounds[s + 1])
+            part, triple_part = slice(bounds[s], bounds[s + 1]), slice(triple_bounds[s], triple_bounds[s + 1])
             own, successors = np.unique(context[part], return_counts=True)
-            rows.append((int(s), own.tobytes(), successors.astype(np.uint32).tobytes(), token[part].tobytes(),
-                         counts[part].astype(np.uint32).tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["segment", "contexts", "successors", "tokens", "counts"])
+            rows.append((int(s), own.tobytes(), successors.astype(np.uint32).tobytes(), token[part].tobytes(), sizes[part].tobytes(),
+                         after[triple_part].tobytes(), counts[triple_part].astype(np.uint32).tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                          ["segment", "contexts", "successors", "tokens", "followers", "last_tokens", "counts"])
 
     return docs.select("text").mapInArrow(
-        count, "segment long, contexts binary, successors binary, tokens binary, counts binary")
+        count, "segment long, contexts binary, successors binary, tokens binary, followers binary, last_tokens binary, counts binary")
+
+
+def low_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & U(0xFFFFFFFF)).astype(np.uint32)
+
+
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes in order, their summed counts, and each code's index among them."""
+    codes, place = np.unique(codes, return_inverse=True)
+    return codes, np.bincount(place, counts, len(codes)).astype(np.int64), place
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,23 +124,31 @@ def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[:len(values)], np.exp(low + np.arange(256) / 255 * max(high - low, 1e-9))
 
 
+def discounted(counts: np.ndarray, owner: np.ndarray, totals: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Each successor's share of its context's count, and what each context leaves to the level above."""
+    share, share_values = quantised((counts - DISCOUNT) / totals[owner])
+    backoff, backoff_values = quantised(np.where(totals > 0, DISCOUNT * np.bincount(owner, minlength=len(totals)) / np.maximum(totals, 1), 1))
+    return {name + "share": share, name + "share_values": share_values, name + "backoff": backoff, name + "backoff_values": backoff_values}
+
+
 def build_segment(table: pa.Table) -> dict[str, np.ndarray]:
     """Merge packed counts into one segment of the trie."""
     column = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in table[name].to_pylist()])
-    contexts = np.repeat(column("contexts", U), column("successors", np.uint32))
-    tokens, counts = column("tokens", np.uint32), column("counts", np.uint32)
-    own, rank = np.unique(contexts, return_inverse=True)
-    codes = (rank.astype(U) << U(32)) | tokens
-    order = np.argsort(codes)
-    codes = codes[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    codes, counts = codes[first], np.add.reduceat(counts[order].astype(np.int64), first)
+    followers, counts = column("followers", np.uint32), column("counts", np.uint32)
+    own, rank = np.unique(column("contexts", U), return_inverse=True)
+    codes = (np.repeat(rank, column("successors", np.uint32)).astype(U) << U(32)) | column("tokens", np.uint32)
+    first = np.concatenate([[0], np.cumsum(followers, dtype=np.int64)])[:-1]
+    codes, pair_counts, pair = summed(codes, np.add.reduceat(counts.astype(np.int64), first))
     rank = (codes >> U(32)).astype(np.int64)
-    totals = np.bincount(rank, counts, len(own))
-    share, share_values = quantised((counts - DISCOUNT) / totals[rank])
-    backoff, backoff_values = quantised(DISCOUNT * np.bincount(rank, minlength=len(own)) / totals)
-    return {**EliasFano.encode(own, "word_"), **EliasFano.encode(codes, "next_"), "count": totals.astype(np.int64),
-            "share": share, "share_values": share_values, "backoff": backoff, "backoff_values": backoff_values}
+    totals = np.bincount(rank, pair_counts, len(own))
+    # Nothing follows the end of a text.
+    inner = np.repeat((codes & U(0xFFFFFFFF))[pair] != END & U(0xFFFFFFFF), followers)
+    triples = (np.repeat(pair, followers)[inner].astype(U) << U(32)) | column("last_tokens", np.uint32)[inner]
+    triples, counts, _ = summed(triples, counts[inner])
+    owner = (triples >> U(32)).astype(np.int64)
+    return {**EliasFano.encode(own, "word_"), **EliasFano.encode(codes, "next_"), **EliasFano.encode(triples, "third_"),
+            "count": totals.astype(np.int64), **discounted(pair_counts, rank, totals, ""),
+            **discounted(counts, owner, np.bincount(owner, counts, len(codes)), "third_")}
 
 
 class Model(NamedTuple):
@@ -124,7 +160,7 @@ class Model(NamedTuple):
 
 
 def train(docs: DataFrame) -> Model:
-    """Count the texts' token pairs and write the trie's segments to the shared folder."""
+    """Count the texts' token triples and write the trie's segments to the shared folder."""
     folder = store_path(docs.sparkSession, "language_model", uuid.uuid4().hex)
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
 
@@ -135,7 +171,7 @@ def train(docs: DataFrame) -> Model:
         return pa.table({"segment": table["segment"][:1], "path": [path], "tokens": [int(arrays["count"].sum())],
                          "distinct": [len(arrays["count"])]})
 
-    rows = count_pairs(docs).groupBy("segment").applyInArrow(
+    rows = count_triples(docs).groupBy("segment").applyInArrow(
         build, "segment long, path string, tokens long, distinct long").collect()       # SEGMENTS rows at most
     # Every text has one START and one end, so contexts are as many, and as many different ones, as tokens.
     return Model({r["segment"]: r["path"] for r in rows}, sum(r["tokens"] for r in rows), sum(r["distinct"] for r in rows))
@@ -149,6 +185,7 @@ class Scorer:
         self.segments = {s: map_arrays(path) for s, path in model.files.items()}
         self.words = {s: EliasFano(a, "word_") for s, a in self.segments.items()}
         self.next = {s: EliasFano(a, "next_") for s, a in self.segments.items()}
+        self.third = {s: EliasFano(a, "third_") for s, a in self.segments.items()}
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Of each text: tokens, known tokens, add-one unigram score and model score, both log10."""
@@ -171,18 +208,35 @@ class Scorer:
 
         pairs, pair_at = np.unique(context_at * len(names) + token_at, return_inverse=True)
         left, right = pairs // len(names), pairs % len(names)
-        share = np.zeros(len(pairs))
+        share, pair_rank, pair_backoff = np.zeros(len(pairs)), np.full(len(pairs), -1), np.ones(len(pairs))
         cuts = np.searchsorted(left, bounds)
         codes = (np.maximum(rank[left], 0).astype(U) << U(32)) | (names[right] & U(0xFFFFFFFF))
         for s, arrays in self.segments.items():
             asked = np.arange(cuts[s], cuts[s + 1])
             asked = asked[rank[left[asked]] >= 0]
             at = self.next[s].find(codes[asked])
-            known = at >= 0
-            share[asked[known]] = arrays["share_values"][arrays["share"][at[known]]]
-        chance = np.log10(share + backoff[left] * base[right])
+            asked, at = asked[at >= 0], at[at >= 0]
+            share[asked], pair_rank[asked] = arrays["share_values"][arrays["share"][at]], at
+            pair_backoff[asked] = arrays["third_backoff_values"][arrays["third_backoff"][at]]
+        chance = (share + backoff[left] * base[right])[pair_at]
+
+        # All tokens but the first of each text have a pair before them.
+        later = np.ones(len(token), bool)
+        later[first[:-1]] = False
+        later = np.flatnonzero(later)
+        later = later[pair_rank[pair_at[later - 1]] >= 0]
+        triples, triple_at = np.unique(pair_at[later - 1] * len(names) + token_at[later], return_inverse=True)
+        before, last = triples // len(names), triples % len(names)
+        share = np.zeros(len(triples))
+        cuts = np.searchsorted(before, cuts)
+        codes = (pair_rank[before].astype(U) << U(32)) | (names[last] & U(0xFFFFFFFF))
+        for s, arrays in self.segments.items():
+            at = self.third[s].find(codes[cuts[s]:cuts[s + 1]])
+            known = np.flatnonzero(at >= 0)
+            share[cuts[s] + known] = arrays["third_share_values"][arrays["third_share"][at[known]]]
+        chance[later] = share[triple_at] + pair_backoff[pair_at[later - 1]] * chance[later]
         total = lambda values: np.add.reduceat(values, first[:-1])
-        return np.diff(first), total((count[token_at] > 0).astype(np.int64)), total(np.log10(base)[token_at]), total(chance[pair_at])
+        return np.diff(first), total((count[token_at] > 0).astype(np.int64)), total(np.log10(base)[token_at]), total(np.log10(chance))
 
 
 def language_model_scores(docs: DataFrame, modulo: int = 7, remainder: int = 2) -> DataFrame:

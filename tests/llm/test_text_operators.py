@@ -202,6 +202,27 @@ def test_language_model_counts(docs, rows, empty):
     assert language_model_scores(empty).count() == 0
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    # Of "x m p" and "y m q", only the word before m tells what follows it.
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    texts = {i: "x m p" if i % 2 else "y m q" for i in range(400)} | dict(zip(held, ["x m p", "x m q"]))
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in texts.items()], DOCS)
+    got = {r.doc_id: r.score for r in language_model_scores(docs).collect()}
+    counts = Counter(t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2)
+    n, total = counts["x m p"], counts.total()
+    unigram = lambda c: (c + 1) / (4 * total + 6 + 1)
+    part = lambda c, of, kinds, lower: max(c - 0.75, 0) / of + 0.75 * kinds / of * lower
+    x = part(n, total, 2, unigram(n))
+    m = part(n, n, 1, part(n, n, 1, unigram(total)))
+    end = part(n, n, 1, part(n, n, 1, unigram(total)))
+    p = part(n, n, 1, part(n, total, 2, unigram(n)))
+    q = part(0, n, 1, part(total - n, total, 2, unigram(total - n)))
+    q_end = part(total - n, total - n, 1, unigram(total))       # "m q" is known, so its successor too
+    q_end = part(total - n, total - n, 1, q_end)
+    assert abs(got[held[0]] - np.log10(x * m * p * end)) < 0.02
+    assert abs(got[held[1]] - np.log10(x * m * q * q_end)) < 0.02
+
+
 def test_length_histogram_matches_truncation(spark):
     lengths = [0, 3, 3, 5, 1024, 1025, 5000, 5000, 70_000]
     got = {r.n_tokens: r for r in length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()}
