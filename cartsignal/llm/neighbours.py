@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,15 +70,12 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     """vec_id and embedding of vectors that can be ranked, one for each id.
 
     Null ids and vectors, zero vectors, and those with null or non-finite components take no
-    part, nor do vectors of another length than the longest usable one. Of several vectors
-    with one id, the smallest counts.
+    part. Of several vectors with one id, the smallest counts.
     """
     rows = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).dropna()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = rows.filter(F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
-    rows = materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    length = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    return rows.filter(F.size("embedding") == length)
+    return materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def nearest_neighbours(table: DataFrame, query_modulo: int = 20, count: int = 20) -> DataFrame:
@@ -85,13 +83,22 @@ def nearest_neighbours(table: DataFrame, query_modulo: int = 20, count: int = 20
 
     `table` has vec_id and embedding. Returns for each query its `count` nearest found, itself
     excluded: query_id, rank (from 1), vec_id and score (the inner product of the original
-    vectors), ties to the smaller vec_id. Queries of a table with no other vector have no rows.
+    vectors), ties to the smaller vec_id. Only vectors of one length have an inner product, so
+    each length has an index of its own. Queries with no other vector of their length have no rows.
     """
     vectors = usable_vectors(table)
-    schema = "query_id long, rank int, vec_id long, score double"
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).agg(
+        F.count("*").alias("vectors"), F.count_if(F.col("vec_id") % query_modulo == 0).alias("queries"))
+    found = [indexed_neighbours(vectors.filter(F.size("embedding") == r["length"]), query_modulo, count)
+             for r in lengths.filter("vectors > 1 and queries > 0").orderBy("length").collect()]
+    if not found:
+        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def indexed_neighbours(vectors: DataFrame, query_modulo: int, count: int) -> DataFrame:
+    """The nearest neighbours among usable vectors of one length."""
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
-    if not sample.num_rows:
-        return table.sparkSession.createDataFrame([], schema)
     known = matrix(sample["embedding"].combine_chunks())
     half = known.shape[1] // 2
     first, second = (fit_centroids(part, CENTROIDS) for part in (known[:, :half], known[:, half:]))

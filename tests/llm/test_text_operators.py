@@ -252,6 +252,17 @@ def test_neighbours_find_most_of_the_nearest(spark):
     assert nearest_neighbours(spark.createDataFrame(odd, "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_neighbours_of_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=6).tolist()) for i in range(50)] + [(60, [1.0] * 7)]
+    rows += [(100, [2.0]), (101, [3.0]), (102, [-1.0]), (120, [1.0] * 3), (121, [2.0] * 3)]
+    got = defaultdict(list)
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), count=5).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    assert {q: len(v) for q, v in got.items()} == {0: 5, 20: 5, 40: 5, 100: 2, 120: 1}
+    assert all(v < 50 for q in (0, 20, 40) for v in got[q]) and got[100] == [101, 102] and got[120] == [121]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented documents in two made-up languages; a third are shouted junk, a third hold made-up insults."""
