@@ -3,8 +3,9 @@
 Every word of a text gets a language. What speaks for a language in a word are its
 beginning and end, its runs of three bytes, and the word itself; what speaks for it
 around the word is learned as transitions between neighbours' languages. The forward
-and backward passes give each word's chances, and a text's language is the likeliest
-on average, so texts that switch languages are judged by all their words.
+and backward passes give each word's chances. Neighbours with the same likeliest language
+form a run, so a text that switches languages shows where; its main language follows
+from all its runs.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsignal.llm.labelled import held_out, training_labels
-from cartsignal.llm.words import Words, prefix_hash, span_hash, text_slices, words
+from cartsignal.llm.words import Words, prefix_hash, span_hash, text_bytes, text_slices, words
 
 BUCKETS = 1 << 17           # of hashed features
 RUN = 48                    # words that one chain holds; longer texts are several chains
 MOST_LABELS = 3_000         # documents that a fit uses at most
 BATCH, STEPS, RATE = 64, 400, 0.3
+RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("lang", pa.string()), ("chance", pa.float64())]))
 
 
 def word_features(found: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +74,11 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     moves: np.ndarray
 
-    def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its mean chance over the words, for each text."""
+    def runs(self, texts: pa.Array) -> pa.Array:
+        """Each text's runs of words in one language, as lists of RUNS structs."""
         found = words(texts, letters=True)
-        names, score = ["und"] * len(texts), np.zeros(len(texts))
         if not self.languages or not len(found.hash):
-            return names, score
+            return pa.array([[]] * len(texts), RUNS)
         _, first, place = np.unique(found.hash, return_index=True, return_inverse=True)
         buckets, starts = word_features(found, first)
         emission = np.add.reduceat(self.weights[buckets], starts[:-1])[place]
@@ -89,18 +90,28 @@ class LanguageModel(NamedTuple):
         grid, inside = np.zeros((chains.sum(), RUN, len(self.languages))), np.zeros((chains.sum(), RUN), bool)
         grid[chain, slot], inside[chain, slot] = emission, True
         chance = chances(grid, inside, self.moves)[0][chain, slot]
-        rows = np.flatnonzero(counts)
-        mean = np.add.reduceat(chance, found.first[rows]) / counts[rows, None]
-        best = mean.argmax(axis=1)
-        for row, k, m in zip(rows, best, mean[np.arange(len(best)), best]):
-            names[row], score[row] = self.languages[k], m
+        best = chance.argmax(axis=1)
+
         # Words without ASCII letters may be all signs, such as dashes.
+        rows, spoken = np.flatnonzero(counts), counts > 0
         letters = np.concatenate([[0], np.cumsum(found.data < 128)])
         plain = letters[found.end] - letters[found.start]
         for row in rows[np.add.reduceat(plain, found.first[rows]) == 0]:
-            if not any(c.isalpha() for c in texts[int(row)].as_py()):
-                names[row], score[row] = "und", 0.0
-        return names, np.clip(score, 0, 1)
+            spoken[row] = any(c.isalpha() for c in texts[int(row)].as_py())
+
+        text = found.text
+        opens = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (text[1:] != text[:-1])]))
+        size = np.diff(np.append(opens, len(best)))
+        mean = np.add.reduceat(chance[np.arange(len(best)), best], opens) / size
+        # Places count characters: every byte but those that continue one.
+        characters = np.concatenate([[0], np.cumsum((found.data & 0xC0) != 0x80)])
+        origin = characters[text_bytes(texts)[1][:-1]][text[opens]]
+        start, end = characters[found.start[opens]] - origin, characters[found.end[opens + size - 1]] - origin
+        kept = spoken[text[opens]]
+        fields = [pa.array(start[kept], pa.int32()), pa.array(end[kept], pa.int32()), pa.array(size[kept], pa.int32()),
+                  pa.array(self.languages, pa.string()).take(pa.array(best[opens][kept])), pa.array(np.clip(mean[kept], 0, 1))]
+        bounds = np.searchsorted(text[opens][kept], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(fields, fields=list(RUNS.value_type)))
 
 
 def fit_language_model(texts: pa.Array, labels: list[str]) -> LanguageModel:
@@ -151,25 +162,42 @@ def fit_language_model(texts: pa.Array, labels: list[str]) -> LanguageModel:
     return LanguageModel(languages, weights, moves)
 
 
-def language_predictions(docs: DataFrame, modulo: int = 4, remainder: int = 2) -> DataFrame:
-    """Predict the language of every whole text.
+def language_runs(docs: DataFrame, modulo: int = 4, remainder: int = 2) -> DataFrame:
+    """Find where every text is in which language.
 
     Learns from the text and lang of at most MOST_LABELS documents, drawn by a hash of doc_id,
     whose lang is not null and whose crc32(doc_id as text) modulo `modulo` is not `remainder`.
 
-    Returns for each input row doc_id, held_out (that remainder), lang_pred (a learned
-    language; 'und' if the text is null or has no letter) and score (the language's mean
-    chance over the words, 0 to 1). If there is nothing to learn from, all are 'und'.
+    Returns for each input row doc_id, held_out (that remainder) and runs: in order, the longest
+    runs of words whose likeliest language is the same, each with start and end (characters
+    before the run's first and up to its last letter), words (how many), lang, and chance (the
+    language's mean chance over these words). Texts that are null or have no letter have no
+    runs, nor has any text if there is nothing to learn from.
     """
     known = training_labels(docs, "lang", modulo, remainder, MOST_LABELS)
     seen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "label").orderBy("doc_id").toArrow()
     texts = pa.concat_arrays(seen["text"].chunks) if seen.num_rows else pa.array([], pa.string())
     model = docs.sparkSession.sparkContext.broadcast(fit_language_model(texts, seen["label"].to_pylist()))
 
-    def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            names, score = model.value.identify(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), model.value.runs(part.column("text"))], ["doc_id", "runs"])
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        label, "doc_id long, runs array<struct<start int, end int, words int, lang string, chance double>>")
+    return found.select("doc_id", held_out("doc_id", modulo, remainder).alias("held_out"), "runs")
+
 
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
-    return found.select("doc_id", held_out("doc_id", modulo, remainder).alias("held_out"), "lang_pred", "score")
+def language_predictions(docs: DataFrame, modulo: int = 4, remainder: int = 2) -> DataFrame:
+    """Predict the main language of every text from its language_runs.
+
+    Returns for each input row doc_id, held_out, lang_pred (the language whose runs have the
+    greatest sum of chances over their words; 'und' if there are no runs) and score (that sum
+    by the number of all words, 0 to 1).
+    """
+    weight = lambda lang: F.aggregate("runs", F.lit(0.0), lambda total, r: total + F.when(r["lang"] == lang, r["words"] * r["chance"]).otherwise(0.0))
+    best = F.array_max(F.transform(F.array_distinct("runs.lang"), lambda lang: F.struct(weight(lang).alias("weight"), lang.alias("lang"))))
+    size = F.aggregate("runs", F.lit(0).cast("long"), lambda total, r: total + r["words"])
+    found = language_runs(docs, modulo, remainder).select("doc_id", "held_out", best.alias("best"), size.alias("size"))
+    return found.select("doc_id", "held_out", F.coalesce("best.lang", F.lit("und")).alias("lang_pred"),
+                        F.when(F.col("size") > 0, F.least(F.col("best.weight") / F.col("size"), F.lit(1.0))).otherwise(0.0).alias("score"))

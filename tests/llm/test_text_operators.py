@@ -12,7 +12,7 @@ import pytest
 from cartsignal.llm.components import components
 from cartsignal.llm.decontamination import benchmark_leaks, decontaminated
 from cartsignal.llm.elias_fano import EliasFano
-from cartsignal.llm.language import language_predictions
+from cartsignal.llm.language import language_predictions, language_runs
 from cartsignal.llm.language_model import language_model_scores
 from cartsignal.llm.mixing import mix_documents, mix_pieces, mixed
 from cartsignal.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -300,3 +300,22 @@ def test_languages_on_held_out_documents(labelled, empty):
     assert np.mean([r.lang_pred == ("one" if i % 2 else "two") for i, r in got.items() if i < 900 and r.held_out]) > 0.95
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
     assert language_predictions(empty).count() == 0
+
+
+def test_language_runs_of_a_text_that_switches(spark, labelled):
+    draw = random.Random(6)
+    one, two = sentence(draw, 30, "aeioulmn"), sentence(draw, 20, "krtzsgux")      # made-up languages, as in `labelled`
+    mixed_text = f"– {one}, {two}! é"
+    docs = labelled[0].unionByName(spark.createDataFrame([(1000, mixed_text, None, "s", None, None)], DOCS))
+    found = {r.doc_id: r.runs for r in language_runs(docs).collect()}
+    runs = found[1000]
+    assert sum(r.words for r in runs) == 52 and (runs[0].start, runs[-1].end) == (0, len(mixed_text))
+    named = Counter()
+    for r in runs:
+        named[r.lang] += r.words
+        assert 0 <= r.chance <= 1
+    assert abs(named["one"] - 30) <= 3 and abs(named["two"] - 20) <= 3
+    change = mixed_text.index(two)
+    assert any(r.lang == "two" and abs(r.start - change) <= 12 for r in runs)
+    assert found[900] == found[901] == found[902] == []
+    assert {r.doc_id: r.lang_pred for r in language_predictions(docs).collect()}[1000] == "one"
