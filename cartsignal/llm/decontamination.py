@@ -36,9 +36,9 @@ class ItemIndex:
         long_enough = np.diff(found.first) >= width
         signs = signatures(self.sets, self.first, COORDINATES)
         self.partitions = []
-        top = 2
-        while top < 2 * sizes.max(initial=0):
-            rows = np.flatnonzero(long_enough & (sizes <= top) & (sizes > (0 if top == 2 else top // 2)))
+        below, top = 0, 2
+        while below < sizes[long_enough].max(initial=0):
+            rows = np.flatnonzero(long_enough & (sizes <= top) & (sizes > below))
             if len(rows):
                 tables = []
                 for k in range(COORDINATES):
@@ -47,7 +47,7 @@ class ItemIndex:
                     seen[signs[rows, k] & np.uint32(0xFFFF)] = True
                     tables.append((signs[order, k], order, seen))
                 self.partitions.append((top // 2, tables))
-            top *= 2
+            below, top = top, 2 * top
 
     def candidates(self, codes: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) pairs of which a window and the item share a coordinate.

@@ -119,6 +119,12 @@ def test_leaks_match_exact_containment(spark, docs, rows, empty):
     assert benchmark_leaks(docs, table.limit(0)).count() == 0 and benchmark_leaks(empty, table).count() == 0
 
 
+def test_leaks_of_a_benchmark_with_one_short_item(spark):
+    docs = spark.createDataFrame([(1, "and so one two three four five it goes"), (2, "one two three four six")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "One two three four five")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()] == [(1, 7)]
+
+
 def test_mix_takes_target_words(docs, rows, empty):
     got = mix_documents(docs, block_words=8).collect()
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
