@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartsignal.config import ACTION_TYPES, LOOKBACK_DAYS
+from cartsignal.config import ACTION_TYPES, ADD_CART, LOOKBACK_DAYS, PURCHASE
 from cartsignal.functions.scalar import (
     WEIGHT_TYPE,
     decay_weight,
@@ -200,6 +200,30 @@ def approx_distinct(
     )
 
 
+def daily_active(actions: DataFrame) -> DataFrame:
+    """Per event day with rows, the exact numbers of distinct shoppers and products.
+
+    Spark first keeps one row per day and shopper, and per day and product, and counts those
+    in a second shuffle, so a busy day is spread over many tasks.
+    """
+    return actions.groupBy(F.to_date("time").alias("day")).agg(
+        F.count_distinct("user_id").alias("shoppers"), F.count_distinct("sku_id").alias("products"))
+
+
+def conversion_lag(actions: DataFrame) -> DataFrame:
+    """Per bought pair, the whole days from its first add to cart to its first purchase at or after it.
+
+    lag_days is null without an add to cart, or without a purchase at or after the first one.
+    Only adds and purchases are shuffled, once, by pair.
+    """
+    rows = actions.where(F.col("type").isin(ADD_CART, PURCHASE)).select(*PAIR_KEYS, "type", "time")
+    added = F.min(F.when(F.col("type") == ADD_CART, F.col("time"))).over(Window.partitionBy(*PAIR_KEYS))
+    rows = rows.withColumn("_added", added).where(F.col("type") == PURCHASE)
+    pairs = rows.groupBy(*PAIR_KEYS).agg(
+        F.min("_added").alias("_added"), F.min(F.when(F.col("time") >= F.col("_added"), F.col("time"))).alias("_bought"))
+    return pairs.select(*PAIR_KEYS, F.timestamp_diff("DAY", F.col("_added"), F.col("_bought")).cast("long").alias("lag_days"))
+
+
 def dedupe(actions: DataFrame) -> DataFrame:
     """One row per distinct combination of all columns; nulls match nulls."""
     return actions.dropDuplicates()

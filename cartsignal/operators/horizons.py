@@ -55,6 +55,11 @@ def decode_latest(key: Column) -> Column:
     ))
 
 
+def latest_since(key: Column, start: dt.datetime) -> Column:
+    """Whether the row of a latest_key is not older than `start`; null for null."""
+    return key >= _dec((start - _EPOCH) // dt.timedelta(microseconds=1) * _TEN20)
+
+
 def horizon_count_columns(horizons=HORIZONS) -> list[str]:
     return [f"action_{i}d_{k}" for i in horizons for k in ACTION_TYPES]
 

@@ -255,3 +255,10 @@ def feature_map(wide: DataFrame, keys, names, extra=()) -> DataFrame:
 def feature_columns(mapped: DataFrame, keys, names, extra=()) -> DataFrame:
     """Inverse of feature_map: one column per name, in the given order."""
     return mapped.select(*keys, *[F.col("features")[n].alias(n) for n in names], *extra)
+
+
+def feature_drift(mapped: DataFrame, by: str = "cutoff") -> DataFrame:
+    """Per `by` and feature name of the feature map, the mean of its non-null values and the share of nulls."""
+    values = mapped.select(by, F.explode("features").alias("feature", "value"))
+    return values.groupBy(by, "feature").agg(
+        F.avg("value").alias("mean"), (F.count_if(F.col("value").isNull()) / F.count("*")).alias("null_share"))

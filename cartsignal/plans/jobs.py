@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartsignal import config as C
 from cartsignal.operators import activity as A
+from cartsignal.operators import evaluation as E
 from cartsignal.operators import horizons as H
 from cartsignal.operators import labels as L
 from cartsignal.operators import profiles as P
@@ -109,6 +110,16 @@ def rolling_product_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.rolling_popularity(_tables(spark, sf_dir).actions(), first, C.SCORING_CUTOFF)
 
 
+def daily_active_shoppers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per event day, the distinct shoppers and products in the log."""
+    return A.daily_active(_tables(spark, sf_dir).actions())
+
+
+def pair_conversion_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per bought pair, the whole days from its first add to cart to its purchase."""
+    return A.conversion_lag(_tables(spark, sf_dir).actions())
+
+
 # ---- horizons and ranks -----------------------------------------------------
 
 def multi_horizon_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,6 +185,14 @@ def repeated_half_sample_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_half_sample(labels)
 
 
+COVERAGE_LOOKBACKS = (7, 30)
+
+
+def candidate_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many purchases of the next five days the candidate rule can name, for a short and a long look-back."""
+    return E.candidate_coverage(_tables(spark, sf_dir).actions(), sorted(C.MEMBER_CUTOFFS), COVERAGE_LOOKBACKS)
+
+
 # ---- profiles ---------------------------------------------------------------
 
 def age_band_code(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -357,6 +376,11 @@ def user_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FT.feature_map(stored, ["cutoff", "user_id"], FT.USER_FEATURES)
 
 
+def user_feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stored cutoff and shopper feature, its mean and share of nulls."""
+    return FT.feature_drift(user_feature_store(spark, sf_dir))
+
+
 # ---- the model-free entry job ----------------------------------------------
 
 def recent_intent_picks(spark: SparkSession, sf_dir: str) -> DataFrame:
