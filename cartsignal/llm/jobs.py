@@ -16,6 +16,7 @@ from cartsignal.llm.near_duplicates import near_duplicates
 from cartsignal.llm.neighbours import nearest_neighbours
 from cartsignal.llm.quality import quality_scores
 from cartsignal.llm.sharding import shard_documents
+from cartsignal.llm.similar_vectors import near_duplicate_vectors
 from cartsignal.llm.token_lengths import default_vocabulary, encoded_lengths, length_histogram
 from cartsignal.llm.toxicity import toxicity_scores
 
@@ -72,3 +73,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors of cosine 0.9 or more."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))

@@ -12,7 +12,10 @@ character at a time.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartsignal.llm.groups import changes, whole_groups
 from cartsignal.session import materialize
 
 LETTERS = "A-Za-zÀ-ÿ"
@@ -27,6 +31,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 BLOCK = 10_000      # words of a list that one side of a comparison holds
 SCAN = 20_000       # words that are scanned together
+HELD_WORDS = 200_000    # distinct words that a task counts before it passes them on
 
 
 def vocabulary(docs: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
@@ -34,10 +39,20 @@ def vocabulary(docs: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
 
     Words of fewer than `shortest` characters or `least` occurrences are left out. Null texts have no words.
     """
-    runs = docs.select(F.explode(F.split("text", f"[^{LETTERS}]+")).alias("run")).where(F.length("run") >= shortest)
-    counts = runs.groupBy("run").agg(F.count("*").alias("n"))
-    words = counts.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
-    return words.where(F.col("n") >= least)
+    runs = re.compile(f"[{LETTERS}]{{{shortest},}}")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: Counter = Counter()
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                for text in batch.column("text"):
+                    known.update(runs.findall(text.as_py() or ""))
+            if known and (batch is None or len(known) > HELD_WORDS):
+                yield pa.RecordBatch.from_arrays([pa.array(known.keys(), pa.string()), pa.array(known.values(), pa.int64())], ["run", "n"])
+                known.clear()
+
+    counts = docs.select("text").mapInArrow(count, "run string, n long")
+    return counts.groupBy(F.translate("run", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def near_words(words: list[str], lists: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -86,40 +101,15 @@ def near_words(words: list[str], lists: np.ndarray, left: np.ndarray, right: np.
 KEYS = ["size", "backwards", "half", "i", "j"]
 
 
-def _changes(rows: pa.Table, keys: list[str]) -> np.ndarray:
-    """Positions at which sorted rows get another key, from 0."""
-    new = np.zeros(rows.num_rows, bool)
-    new[:1] = True
-    for key in keys:
-        column = rows[key].combine_chunks()
-        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(new)
-
-
-def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows in tables of about SCAN rows that cut no list."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= SCAN:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            last = int(_changes(rows, KEYS)[-1])
-            if last:
-                yield rows.slice(0, last)
-            held = rows.slice(last).to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near pairs of each list, or of two blocks of a long one; each pair in both directions."""
-    for rows in _whole_lists(batches):
-        cuts = [*_changes(rows, KEYS[:2]).tolist(), rows.num_rows] if rows.num_rows else []
+    for rows in whole_groups(batches, KEYS, SCAN):
+        cuts = [*changes(rows, KEYS[:2]).tolist(), rows.num_rows]
         for start, stop in zip(cuts[:-1], cuts[1:]):
             part = rows.slice(start, stop - start)
             size, backwards = part["size"][0].as_py(), part["backwards"][0].as_py()
             words, n, lists = part["word"].to_pylist(), part["n"].to_numpy(), np.zeros(part.num_rows, int)
-            lists[_changes(part, KEYS)[1:]] = 1
+            lists[changes(part, KEYS)[1:]] = 1
             i, j, mine = (part[c].to_numpy() for c in ("i", "j", "mine"))
             a, b = near_words(words, np.cumsum(lists), mine == i, mine == j, size // 2)
             # A pair belongs to the lists of the shorter word's length, and backwards only if its beginnings differ.
