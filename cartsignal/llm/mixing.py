@@ -19,6 +19,7 @@ from cartsignal.session import materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+PASSES = 12             # of the permutation; with 4, shards' counts of a source spread ten times too far
 BLOCK_WORDS = 64
 SHARD_SLOTS = 8192      # blocks in an output shard
 PARTS = 4096            # each source's texts are laid out in so many parts
@@ -46,7 +47,7 @@ def permuted(index: Column, size: Column, top: Column, root: Column, seed: Colum
         scrambled = (x.bitwiseXOR(high) * 648_053 + seed + turn).bitwiseAND(top - 1)
         return size - 1 - F.when(x < top, scrambled).otherwise(x)
 
-    return F.aggregate(F.array(*(F.lit(7919 * k).cast("long") for k in range(4))), index.cast("long"), turned)
+    return F.aggregate(F.array(*(F.lit(7919 * k).cast("long") for k in range(PASSES))), index.cast("long"), turned)
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:

@@ -138,7 +138,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
 
     Labels of one class only give an ensemble without rules; no labels, a score of one half.
     """
-    seen = docs.join(F.broadcast(labels), "doc_id")        # MOST_LABELS rows at most
+    seen = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")        # MOST_LABELS rows at most
     seen = materialize(with_statistics(seen, "statistics", ["doc_id", "label"]))
     share = seen.agg(F.avg("label")).first()[0]
     if share is None or share in (0, 1):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -12,8 +13,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cartsignal.llm.words import text_slices
+from cartsignal.session import materialize
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space long enough to exhaust the pattern's stack; the last one belongs to the word that follows.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 STEP = 1024                 # lengths whose sums are added up together
 
 
@@ -23,6 +27,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_count(coder, text: str) -> int:
+    """Tokens of a text. Very long white space is encoded as the one piece that the pattern makes of it."""
+    total, start = 0, 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        total += len(coder.encode_ordinary(text[start:space.start()])) + len(coder._encode_single_piece(text[space.start():end]))
+        start = end
+    return total + len(coder.encode_ordinary(text[start:]))
+
+
 def encoded_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and n_tokens of every row; null and empty texts have none."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
@@ -31,7 +45,7 @@ def encoded_lengths(docs: DataFrame, vocabulary: str) -> DataFrame:
         import tiktoken
         coder = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         for part in text_slices(batches):
-            sizes = [len(coder.encode_ordinary(t)) if t else 0 for t in part.column("text").to_pylist()]
+            sizes = [token_count(coder, t) if t else 0 for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_tokens long")
@@ -48,7 +62,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     Suffix sums run within steps of lengths and over the steps, so no task needs them all.
     """
-    sizes = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
+    sizes = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     sizes = sizes.withColumn("step", F.floor(F.col("n_tokens") / STEP))
     later = lambda w: w.rowsBetween(1, W.unboundedFollowing)
     add = lambda name, w: F.coalesce(F.sum(name).over(w), F.lit(0))

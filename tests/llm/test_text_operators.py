@@ -8,18 +8,19 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cartsignal.llm.components import components
 from cartsignal.llm.decontamination import benchmark_leaks, decontaminated
 from cartsignal.llm.elias_fano import EliasFano
 from cartsignal.llm.language import language_predictions, language_runs
 from cartsignal.llm.language_model import language_model_scores
-from cartsignal.llm.mixing import mix_documents, mix_pieces, mixed
+from cartsignal.llm.mixing import mix_documents, mix_pieces, mix_slots, mixed
 from cartsignal.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cartsignal.llm.neighbours import nearest_neighbours
 from cartsignal.llm.quality import good_documents, quality_scores
 from cartsignal.llm.sharding import place, shard_documents
-from cartsignal.llm.token_lengths import length_histogram
+from cartsignal.llm.token_lengths import PATTERN, encoded_lengths, length_histogram, token_count
 from cartsignal.llm.toxicity import toxicity_scores
 from cartsignal.llm.words import text_slices, words
 
@@ -325,3 +326,36 @@ def test_language_runs_of_a_text_that_switches(spark, labelled):
     assert any(r.lang == "two" and abs(r.start - change) <= 12 for r in runs)
     assert found[900] == found[901] == found[902] == []
     assert {r.doc_id: r.lang_pred for r in language_predictions(docs).collect()}[1000] == "one"
+
+
+def test_shards_hold_sources_as_a_multinomial_draw_does(spark):
+    shares = {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}
+    words_each = 24 * 8192 * 64
+    targets = spark.createDataFrame([(k, words_each, words_each * p) for k, p in shares.items()], "source_key string, source_size long, target double")
+    counts = mix_slots(targets).groupBy("shard").pivot("source_key", list("abc")).count().collect()
+    assert len(counts) == 24
+    for key, p in shares.items():
+        spread = np.std([r[key] for r in counts]) / np.sqrt(8192 * p * (1 - p))
+        assert 0.6 < spread < 1.5
+
+
+def test_tokens_of_long_white_space(spark, tmp_path):
+    """A vocabulary made up for the test: all bytes, and runs of spaces."""
+    import base64
+    import tiktoken
+
+    ranks = {bytes([b]): b for b in range(256)} | {b" " * 2 ** k: 255 + k for k in range(1, 5)} | {b" a": 300}
+    coder = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in (" " * 20_001, "a" + " " * 20_001 + "a b", " " * 12_345 + "\n" * 11_111 + "a", "a  b " + " " * 30_000):
+        assert token_count(coder, text) == len(coder.encode_ordinary(text))
+    path = tmp_path / "test.tiktoken"
+    path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % r for t, r in ranks.items()))
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "a"), (2, None), (3, "")], "doc_id long, text string")
+    assert {tuple(r) for r in encoded_lengths(docs, str(path)).collect()} == {(1, 2 + 124_999 + 4), (2, 0), (3, 0)}
+
+
+def test_quality_with_clashing_columns(spark, labelled):
+    docs, labels = labelled
+    more = docs.withColumn("label", F.lit("x")).withColumn("statistics", F.lit(1)).withColumn("quality", F.lit(None).cast("int"))
+    assert quality_scores(more, labels).count() == docs.count()
+    assert good_documents(more, labels).columns == more.columns
