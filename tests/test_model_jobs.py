@@ -139,3 +139,15 @@ def test_drift_of_the_stored_shopper_features(spark, data):
         assert set(told) == set(USER_FEATURES)
         assert sum(told[f"reg_time_{k}"]["mean"] for k in range(6)) == pytest.approx(1)
         assert told["inter_num"]["null_share"] == 0 and told["age_0"]["null_share"] == told["sex_0"]["null_share"]
+
+
+def test_members_score_every_candidate_and_blend(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cutoffs = C.MEMBER_CUTOFFS[:2]
+    scores = model_jobs.rolling_cutoff_models(spark, data, cutoffs).cache()
+    candidates = jobs.target_pair_candidates(spark, data).count()
+    assert {tuple(r) for r in scores.groupBy("member").count().collect()} == {(0, candidates), (1, candidates)}
+    assert scores.where("not prob between 0 and 1").isEmpty()
+    picks = model_jobs.ensemble_purchase_picks(spark, data, cutoffs)
+    assert 0 < picks.count() <= C.ENSEMBLE_TOP_K
+    assert picks.join(scores, ["user_id", "sku_id"], "left_anti").isEmpty()
