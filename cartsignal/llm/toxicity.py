@@ -1,9 +1,16 @@
 """Toxicity by a weighted grammar of clauses.
 
 Words fall into classes: insults, threats, targets (the person addressed), negation and
-reported speech. Small transducers read a clause's classes in order, each with its own
-memory, and scale what insults and threats weigh: more when aimed at a target, less when
-negated or quoted. They are composed into one machine, which reads all clauses in step.
+reported speech. Small transducers read a clause's classes in order; each rewrites some of
+them and hands them to the next, and they are composed into one machine:
+
+* the insult transducer marks an insult as aimed if the clause has a target, before or after it;
+* the threat transducer marks a threat as aimed if a target follows ("kill you"), or if it
+  closes the clause and a target came before ("dich umbringen", "you I will kill");
+* negation and reported speech lower what follows them;
+* aimed insults and threats weigh in full, loose ones half, so "kill the process" scores little.
+
+What lies ahead in a clause is told by a first machine that reads it backwards.
 
 Insults are learned: the word beginnings and whole words that labelled toxic documents
 use far more often than others. A logistic regression turns a document's clause scores
@@ -26,7 +33,7 @@ from cartsignal.llm.labelled import held_out, training_labels
 from cartsignal.llm.words import Words, distinct, prefix_hash, span_hash, text_slices, words
 from cartsignal.session import materialize
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, CLOSING_THREAT, TARGET, NEGATION, REPORT, AIMED_INSULT, AIMED_THREAT = CLASSES = range(9)
 # Words of the small closed classes, in English, German, French and Spanish.
 CLOSED_CLASSES = {
     THREAT: "kill hurt destroy beat burn shoot töten umbringen verletzen tuer frapper brûler matar golpear quemar",
@@ -34,7 +41,8 @@ CLOSED_CLASSES = {
     NEGATION: "not never neither isn aren nicht kein keine niemals jamais aucun nunca jamás tampoco",
     REPORT: "said says called quoted reported wrote sagte nannte zitierte schrieb disait appelait écrivait dijo llamó escribió",
 }
-THREAT_WEIGHT = 2.0
+THREAT_WEIGHT = 4.0         # of an aimed threat
+LOOSE = 0.5                 # share of its weight that an insult or threat without a target keeps
 STEM_BYTES = range(3, 11)   # lengths of word beginnings that may mark insults
 LEAST_DOCUMENTS = 3         # toxic documents that use a marker
 LEAST_WEIGHT = 2.5          # log odds of a marker, at least
@@ -46,28 +54,60 @@ _CLAUSE_END[[ord(c) for c in ".,;:!?|\n"]] = True
 
 
 class Transducer(NamedTuple):
-    """For each state and word class: the next state, and the factor put on the word's weight."""
+    """For each state and word class: the next state, the class written, and the factor put on the word's weight."""
 
     step: np.ndarray
+    write: np.ndarray
     gain: np.ndarray
 
 
-def after(cue: int, factor: float) -> Transducer:
-    """Scales what insults and threats weigh after a cue, up to the clause's end."""
-    step, gain = np.zeros((2, 6), int), np.ones((2, 6))
-    step[1], step[:, cue] = 1, 1
-    gain[1, [INSULT, THREAT]] = factor
-    return Transducer(step, gain)
-
-
-def composed(a: Transducer, b: Transducer) -> Transducer:
-    """One machine that does what both do."""
-    size = len(b.step)
-    step = (a.step[:, None] * size + b.step[None]).reshape(-1, 6)
-    return Transducer(step, (a.gain[:, None] * b.gain[None]).reshape(-1, 6))
-
-
-GRAMMAR = composed(composed(after(TARGET, 1.25), after(NEGATION, 0.5)), after(REPORT, 0.6))
+def after(cue: int | None, change: dict[int, int] | None = None, factor: dict[int, float] | None = None) -> Transducer:
+    """Rewrites classes and scales their weights after a cue, up to the clause's end; without a cue, everywhere."""
+    step, write, gain = np.zeros((2, len(CLASSES)), int), np.tile(CLASSES, (2, 1)), np.ones((2, len(CLASSES)))
+    step[1] = 1
+    if cue is not None:
+        step[0, cue] = 1
+    reach = slice(0 if cue is None else 1, 2)
+    for kind, new in (change or {}).items():
+        write[reach, kind] = new
+    for kind, by in (factor or {}).items():
+        gain[reach, kind] = by
+    return Transducer(step, write, gain)
+
+
+def composed(*chain: Transducer) -> Transducer:
+    """One machine that does what the chain does, each transducer reading what the one before it writes."""
+    a, *rest = chain
+    for b in rest:
+        step = a.step[:, None] * len(b.step) + b.step[:, a.write].swapaxes(0, 1)
+        write, gain = b.write[:, a.write].swapaxes(0, 1), a.gain[:, None] * b.gain[:, a.write].swapaxes(0, 1)
+        a = Transducer(*(table.reshape(-1, len(CLASSES)) for table in (step, write, gain)))
+    return a
+
+
+HARMFUL = (INSULT, THREAT, CLOSING_THREAT, AIMED_INSULT, AIMED_THREAT)
+# Read backwards: a target lies ahead of the word.
+BACKWARD = composed(after(TARGET, {INSULT: AIMED_INSULT}), after(TARGET, {THREAT: AIMED_THREAT, CLOSING_THREAT: AIMED_THREAT}))
+FORWARD = composed(
+    after(TARGET, {INSULT: AIMED_INSULT}),
+    after(TARGET, {CLOSING_THREAT: AIMED_THREAT}),
+    after(NEGATION, factor=dict.fromkeys(HARMFUL, 0.5)),
+    after(REPORT, factor=dict.fromkeys(HARMFUL, 0.6)),
+    after(None, factor=dict.fromkeys((INSULT, THREAT, CLOSING_THREAT), LOOSE)),
+)
+
+
+def transduce(machine: Transducer, kind: np.ndarray, first: np.ndarray, length: np.ndarray, back: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Classes written and factors given when the machine reads each clause, from `first` on for `length` words."""
+    written, gain = kind.copy(), np.ones(len(kind))
+    state, reading, place = np.zeros(len(first), int), np.flatnonzero(length), 0
+    while len(reading):
+        at = first[reading] + (length[reading] - 1 - place if back else place)
+        now, seen = state[reading], kind[at]
+        written[at], gain[at], state[reading] = machine.write[now, seen], machine.gain[now, seen], machine.step[now, seen]
+        place += 1
+        reading = reading[length[reading] > place]
+    return written, gain
 
 
 def marker_hashes(found: Words, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,18 +153,17 @@ def clause_scores(found: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarra
     if not len(told):
         return np.zeros(0, int), np.zeros(0)
     ends = np.cumsum(_CLAUSE_END[found.data])
-    text, clause = found.text[told], ends[found.start[told]]
+    owner = found.text
+    text, clause = owner[told], ends[found.start[told]]
     new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (clause[1:] != clause[:-1])]))
     length = np.diff(np.append(new, len(told)))
-    state, score = np.zeros(len(new), int), np.zeros(len(new))
-    reading, place = np.arange(len(new)), 0
-    while len(reading):
-        word = told[new[reading] + place]
-        score[reading] += weight[word] * GRAMMAR.gain[state[reading], kind[word]]
-        state[reading] = GRAMMAR.step[state[reading], kind[word]]
-        place += 1
-        reading = reading[length[reading] > place]
-    return text[new], score
+    kind, weight = kind[told], weight[told]
+    following = np.minimum(told + 1, len(owner) - 1)
+    closing = (following == told) | (owner[following] != text) | (ends[found.start[following]] != clause)
+    kind[closing & (kind == THREAT)] = CLOSING_THREAT
+    aimed, _ = transduce(BACKWARD, kind, new, length, back=True)
+    _, gain = transduce(FORWARD, aimed, new, length)
+    return text[new], np.add.reduceat(weight * gain, new)
 
 
 def text_evidence(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:

@@ -21,6 +21,7 @@ from cartsignal.llm.neighbours import nearest_neighbours
 from cartsignal.llm.quality import good_documents, quality_scores
 from cartsignal.llm.sharding import place, shard_documents
 from cartsignal.llm.token_lengths import PATTERN, encoded_lengths, length_histogram, token_count
+from cartsignal.llm import toxicity as tox
 from cartsignal.llm.toxicity import toxicity_scores
 from cartsignal.llm.words import text_slices, words
 
@@ -301,6 +302,44 @@ def test_classifiers_on_held_out_documents(labelled, empty):
     assert good.columns == docs.columns and {r.doc_id for r in good.collect()} >= {i for i in range(360) if i % 3}
 
 
+def test_clause_machines_follow_the_rules():
+    """Random clauses of word classes, against the rules stated for whole clauses."""
+    draw = random.Random(8)
+    read = [tox.OTHER, tox.INSULT, tox.THREAT, tox.TARGET, tox.NEGATION, tox.REPORT]
+    clauses = [draw.choices(read, k=draw.randint(1, 7)) for _ in range(3_000)]
+    for clause in clauses:
+        if clause[-1] == tox.THREAT:
+            clause[-1] = tox.CLOSING_THREAT
+    length = np.array([len(c) for c in clauses])
+    first, kind = np.cumsum(length) - length, np.concatenate(clauses)
+    aimed, _ = tox.transduce(tox.BACKWARD, kind, first, length, back=True)
+    _, gain = tox.transduce(tox.FORWARD, aimed, first, length)
+    wanted = []
+    for clause in clauses:
+        for i, kind in enumerate(clause):
+            if kind not in (tox.INSULT, tox.THREAT, tox.CLOSING_THREAT):
+                wanted.append(1)
+                continue
+            full = tox.TARGET in (clause[i:] if kind == tox.THREAT else clause)
+            wanted.append((1 if full else tox.LOOSE) * (0.5 if tox.NEGATION in clause[:i] else 1) * (0.6 if tox.REPORT in clause[:i] else 1))
+    assert np.allclose(gain, wanted)
+
+
+def test_threats_and_insults_need_a_target():
+    """Made-up phrases; `blarghead` stands for a learned insult."""
+    lexicon = tox.Lexicon(~words(pa.array(["blarghead"])).hash, np.array([3.0]))
+
+    def score(text):
+        return tox.clause_scores(words(pa.array([text]), letters=True), lexicon)[1].max()
+
+    for aimed in ("I will kill you", "you I will kill", "ich werde dich umbringen"):
+        assert score(aimed) == tox.THREAT_WEIGHT
+    for loose in ("kill", "kill the process", "you kill the process", "kill it, you"):
+        assert score(loose) == tox.THREAT_WEIGHT * tox.LOOSE
+    assert score("you blarghead") == score("blarghead, that. a blarghead like you") == 3.0 == score("a blarghead") / tox.LOOSE
+    assert score("they said kill you") < score("kill you") > score("never kill you")
+
+
 def test_languages_on_held_out_documents(labelled, empty):
     docs, _ = labelled
     got = {r.doc_id: r for r in language_predictions(docs).collect()}
