@@ -21,7 +21,10 @@ from cartsignal.operators import horizons as H
 from cartsignal.operators import labels as L
 from cartsignal.operators import profiles as P
 from cartsignal.operators import ranks as R
+from cartsignal.operators.demand import forecast_demand
 from cartsignal.operators.selection import mark_holdout, repeated_half_sample
+from cartsignal.operators.sessions import shopping_sessions
+from cartsignal.operators.suggestions import suggest_new_products
 from cartsignal.plans import features as FT
 from cartsignal.session import input_key, materialize, store_path
 from cartsignal.sources.store import read_cutoff, read_table, write_cutoff, write_table
@@ -120,6 +123,26 @@ def pair_conversion_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.conversion_lag(_tables(spark, sf_dir).actions())
 
 
+def shopper_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shopping visits: runs of a shopper's actions without a pause of more than half an hour, and what each led to."""
+    return shopping_sessions(_tables(spark, sf_dir).actions())
+
+
+def new_product_suggestions(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = C.SCORING_CUTOFF) -> DataFrame:
+    """Target-category products that recent shoppers have never touched, from what is put in carts together."""
+    return suggest_new_products(_tables(spark, sf_dir).actions(), cutoff)
+
+
+DEMAND_CUTOFFS = (*[dt.datetime(2016, m, d) for m, d in ((3, 21), (3, 28), (4, 4), (4, 11))], C.SCORING_CUTOFF)
+
+
+def product_demand_forecast(spark: SparkSession, sf_dir: str, cutoffs=DEMAND_CUTOFFS,
+                            log_end: dt.datetime = C.SCORING_CUTOFF) -> DataFrame:
+    """How many shoppers will buy each catalogue product in the next five days, next to what past forecasts met."""
+    t = _tables(spark, sf_dir)
+    return forecast_demand(t.actions(), t.skus(), list(cutoffs), log_end)
+
+
 # ---- horizons and ranks -----------------------------------------------------
 
 def multi_horizon_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -458,3 +481,9 @@ def stream_dedupe_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return S.stream_dedupe_actions(spark, sf_dir, *_stream_paths(spark, sf_dir, "dedupe_actions"))
 
+
+def stream_open_carts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products left in shoppers' carts, kept current by a stream over the exports."""
+    from cartsignal.streaming import actions as S
+
+    return S.stream_open_carts(spark, sf_dir, *_stream_paths(spark, sf_dir, "open_carts"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsignal.config import ADD_CART, DEL_CART, PURCHASE
 from cartsignal.operators.activity import COUNT_COLUMNS, type_count_aggs
 from cartsignal.sources.tables import ACTION_COLUMNS, ACTION_SCHEMA
 
@@ -49,6 +50,14 @@ def day_type_user_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def cart_times(stream: DataFrame) -> DataFrame:
+    """Per pair, the latest add to cart and the latest removal or purchase. Both only grow, in any order of arrival."""
+    rows = stream.where(F.col("type").isin(ADD_CART, DEL_CART, PURCHASE))
+    adds = F.col("type") == ADD_CART
+    return rows.groupBy("user_id", "sku_id").agg(
+        F.max(F.when(adds, F.col("time"))).alias("added"), F.max(F.when(~adds, F.col("time"))).alias("closed"))
+
+
 def run_upsert(aggregate: DataFrame, out_path: str, checkpoint: str) -> None:
     """Run a keyed streaming aggregate over all available input into an epoch log."""
 
@@ -66,9 +75,9 @@ def run_upsert(aggregate: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def read_upsert(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
-    """The current table of an epoch log of running counts.
+    """The current table of an epoch log of running counts or latest times.
 
-    Counts only grow, so each key's largest values are those of its latest epoch.
+    These only grow, so each key's largest values are those of its latest epoch.
     """
     return spark.read.parquet(out_path).groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
 
@@ -101,6 +110,14 @@ def stream_daily_type_counts(spark: SparkSession, folder: str, out_path: str, ch
     )
 
 
+def stream_open_carts(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Products whose latest add to cart no removal or purchase has followed."""
+    run_upsert(cart_times(action_stream(spark, folder)), out_path, checkpoint)
+    carts = read_upsert(spark, out_path, ["user_id", "sku_id"], ["added", "closed"])
+    open_now = F.col("closed").isNull() | (F.col("added") > F.col("closed"))
+    return carts.where(F.col("added").isNotNull() & open_now).select("user_id", "sku_id", "added")
+
+
 def stream_dedupe_actions(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
     run_dedupe(action_stream(spark, folder), out_path, checkpoint)
     return spark.read.parquet(out_path).select(*ACTION_COLUMNS)
