@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir) that returns the documents it
 leaves; its result is written and read again before the next one starts. Mixing cuts
-them into pieces. The last stage adds each piece's shard and its slot in the shard.
+them into pieces. The last stage deals the pieces over shards one by one, so that every
+shard has the mix's share of each source, and adds each piece's shard and its slot there.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def deal_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the shard of every piece, and its slot there."""
-    return place(docs, F.col("doc_id"), F.xxhash64("text"), SHARDS)
+    return place(docs, F.xxhash64("doc_id", "text"), F.xxhash64("text"), SHARDS)
 
 
 STAGES = [
