@@ -479,7 +479,7 @@ def stream_dedupe_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct action once, however often it was delivered."""
     from cartsignal.streaming import actions as S
 
-    return S.stream_dedupe_actions(spark, sf_dir, *_stream_paths(spark, sf_dir, "dedupe_actions"))
+    return S.stream_dedupe_actions(spark, sf_dir, *_stream_paths(spark, sf_dir, "distinct_actions"))
 
 
 def stream_open_carts(spark: SparkSession, sf_dir: str) -> DataFrame:

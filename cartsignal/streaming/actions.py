@@ -6,8 +6,9 @@ Sinks are restart-safe:
   updated keys, with their new totals, to its own folder `epoch=<id>`, replacing
   that folder if the batch is replayed after a failure. The current table is
   the latest epoch's row of every key, so a replay neither loses nor adds.
-* Deduplication emits each distinct row once (append mode) into the file sink,
-  whose commit log makes its output exactly-once.
+* Deduplication keeps no state in the stream. Copies of a row share its time, so each
+  micro-batch is compared only with the stored rows of the days it touches, and its new
+  rows go to a folder of the same kind. Memory does not grow with the age of the log.
 
 Offsets and state live in the checkpoint folder, so a restarted query resumes
 after the last committed batch.
@@ -17,9 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartsignal.config import ADD_CART, DEL_CART, PURCHASE
 from cartsignal.operators.activity import COUNT_COLUMNS, type_count_aggs
+from cartsignal.session import materialize
 from cartsignal.sources.tables import ACTION_COLUMNS, ACTION_SCHEMA
 
 ACTION_GLOB = "action_log_*.parquet"
@@ -83,14 +86,28 @@ def read_upsert(spark: SparkSession, out_path: str, keys, values) -> DataFrame:
 
 
 def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Write each distinct row once, however many batches its copies arrive in."""
+    """Store each distinct row once, however many batches its copies arrive in.
+
+    A row's batch is the first that brings it. A replayed batch looks at the batches
+    before it alone, so it finds the same new rows again and replaces what it had written.
+    """
+    schema = T.StructType([*ACTION_SCHEMA, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
+
+    def write_new(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select(*ACTION_COLUMNS, F.to_date("time").alias("day")).distinct()
+        if epoch:
+            rows = materialize(rows)
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            stored = batch.sparkSession.read.schema(schema).parquet(out_path).where(F.col("epoch") < epoch)
+            touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
+            rows = rows.subtract(stored.where(touched).select(*rows.columns))
+        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/epoch={epoch}")
+
     query = (
-        stream.dropDuplicates()
-        .writeStream.outputMode("append")
-        .format("parquet")
+        stream.writeStream.foreachBatch(write_new)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(out_path)
+        .start()
     )
     query.awaitTermination()
 
@@ -120,4 +137,4 @@ def stream_open_carts(spark: SparkSession, folder: str, out_path: str, checkpoin
 
 def stream_dedupe_actions(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
     run_dedupe(action_stream(spark, folder), out_path, checkpoint)
-    return spark.read.parquet(out_path).select(*ACTION_COLUMNS)
+    return spark.read.schema(ACTION_SCHEMA).parquet(out_path).select(*ACTION_COLUMNS)

@@ -10,6 +10,7 @@ from cartsignal.plans import jobs
 from cartsignal.plans.jobs import RECENT
 from cartsignal.plans.upsert import upsert_days, version_path
 from cartsignal.sources.tables import ACTION_SCHEMA, Tables
+from cartsignal.streaming.actions import action_stream, run_dedupe
 from tests.compare import _sort_key
 
 
@@ -34,6 +35,26 @@ def test_stream_dedupe_equals_batch(spark, data):
     assert rows(jobs.stream_dedupe_actions(spark, data)) == rows(jobs.dedupe_actions(spark, data))
 
 
+def test_stream_dedupe_over_batches_and_restarts(spark, tmp_path):
+    # Made-up log in four files, one a batch: repeats within a file, across files and after a restart, with nulls.
+    def row(hour, brand=None, day=1):
+        return (1, 2, dt.datetime(2016, 3, day, hour), None, 1, 8, brand)
+
+    files = [[row(1), row(1), row(2)], [row(2), row(3), row(1, 5)], [row(1, day=2), row(1)], [row(3), row(4)]]
+    folder, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+
+    def run(first, last):
+        for i in range(first, last):
+            spark.createDataFrame(files[i], ACTION_SCHEMA).coalesce(1).write.parquet(f"{folder}/action_log_{i}.parquet")
+        run_dedupe(action_stream(spark, folder, bytes_per_batch=1), out, checkpoint)
+        return rows(spark.read.parquet(out).select(*ACTION_SCHEMA.names))
+
+    assert run(0, 3) == sorted(set(files[0] + files[1] + files[2]), key=_sort_key)
+    assert run(3, 3) == sorted(set(files[0] + files[1] + files[2]), key=_sort_key)
+    assert run(3, 4) == sorted(set(sum(files, [])), key=_sort_key)
+    assert len(list((tmp_path / "out").glob("epoch=*"))) == 4
+
+
 def test_stream_daily_counts_survive_rerun(spark, data):
     first = rows(jobs.stream_daily_type_counts(spark, data))
     assert first == rows(jobs.stream_daily_type_counts(spark, data))
