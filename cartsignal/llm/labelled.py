@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
@@ -12,12 +13,24 @@ def held_out(key: str, modulo: int, remainder: int) -> Column:
     return F.coalesce(rest == remainder, F.lit(False))
 
 
-def training_labels(labels: DataFrame, column: str, modulo: int, remainder: int, most: int) -> DataFrame:
-    """doc_id and label of at most `most` labelled documents that are not held out.
+def known_labels(labels: DataFrame, column: str, modulo: int, remainder: int) -> DataFrame:
+    """doc_id and label of the labelled documents that are not held out.
 
-    The documents are drawn by a hash of doc_id. Rows with a null id or label are left out;
-    of several labels for one document, the smallest counts.
+    Rows with a null id or label are left out; of several labels for one document, the smallest counts.
     """
     known = labels.select("doc_id", F.col(column).alias("label")).dropna()
-    known = known.filter(~held_out("doc_id", modulo, remainder)).groupBy("doc_id").agg(F.min("label").alias("label"))
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return known.filter(~held_out("doc_id", modulo, remainder)).groupBy("doc_id").agg(F.min("label").alias("label"))
+
+
+def training_labels(labels: DataFrame, column: str, modulo: int, remainder: int, most: int) -> DataFrame:
+    """The known_labels of at most `most` documents, drawn by a hash of doc_id."""
+    return known_labels(labels, column, modulo, remainder).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def training_labels_of_each(labels: DataFrame, column: str, modulo: int, remainder: int, most: int) -> DataFrame:
+    """The known_labels of at most `most` documents for each label, drawn by a hash of doc_id.
+
+    Up to 1,000, Spark cuts each partition to that many before it shuffles them.
+    """
+    drawn = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return known_labels(labels, column, modulo, remainder).withColumn("drawn", drawn).filter(F.col("drawn") <= most).drop("drawn")

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartsignal.llm.labelled import held_out, training_labels
+from cartsignal.llm.labelled import held_out, training_labels_of_each
 from cartsignal.llm.words import Words, prefix_hash, span_hash, text_bytes, text_slices, words
 
 BUCKETS = 1 << 17           # of hashed features
 RUN = 48                    # words that one chain holds; longer texts are several chains
-MOST_LABELS = 3_000         # documents that a fit uses at most
+MOST_LABELS = 1_000         # documents of each language that a fit uses at most
+MOST_CHAINS = 16            # chains that it uses of each, spread over the text
+MOST_BYTES = 4_000          # of such a chain; longer ones are left out
 BATCH, STEPS, RATE = 64, 400, 0.3
 RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("lang", pa.string()), ("chance", pa.float64())]))
 
@@ -162,11 +164,29 @@ def fit_language_model(texts: pa.Array, labels: list[str]) -> LanguageModel:
     return LanguageModel(languages, weights, moves)
 
 
+def training_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut labelled texts into chains of RUN words, and keep a bounded number of each text's."""
+    for part in text_slices(batches):
+        found = words(part.column("text"), letters=True)
+        data, rows = found.data.tobytes(), []
+        for text, (low, high) in enumerate(zip(found.first[:-1], found.first[1:])):
+            count = -(-(high - low) // RUN)
+            for chain in np.unique(np.linspace(0, count - 1, min(count, MOST_CHAINS)).astype(int)):
+                start, end = found.start[low + chain * RUN], found.end[min(low + (chain + 1) * RUN, high) - 1]
+                if end - start <= MOST_BYTES:
+                    rows.append((text, chain, data[start:end].decode()))
+        at, chains, texts = zip(*rows) if rows else ((), (), ())
+        at = pa.array(at, pa.int64())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id").take(at), pa.array(chains, pa.int64()), pa.array(texts, pa.string()),
+                                          part.column("label").take(at)], ["doc_id", "chain", "text", "label"])
+
+
 def language_runs(docs: DataFrame, modulo: int = 4, remainder: int = 2) -> DataFrame:
     """Find where every text is in which language.
 
-    Learns from the text and lang of at most MOST_LABELS documents, drawn by a hash of doc_id,
-    whose lang is not null and whose crc32(doc_id as text) modulo `modulo` is not `remainder`.
+    Learns from the text and lang of documents whose lang is not null and whose crc32(doc_id as
+    text) modulo `modulo` is not `remainder`: for each language, at most MOST_LABELS documents drawn
+    by a hash of doc_id, and at most MOST_CHAINS pieces of each, so rare languages are learned too.
 
     Returns for each input row doc_id, held_out (that remainder) and runs: in order, the longest
     runs of words whose likeliest language is the same, each with start and end (characters
@@ -174,8 +194,9 @@ def language_runs(docs: DataFrame, modulo: int = 4, remainder: int = 2) -> DataF
     language's mean chance over these words). Texts that are null or have no letter have no
     runs, nor has any text if there is nothing to learn from.
     """
-    known = training_labels(docs, "lang", modulo, remainder, MOST_LABELS)
-    seen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "label").orderBy("doc_id").toArrow()
+    known = training_labels_of_each(docs, "lang", modulo, remainder, MOST_LABELS)
+    seen = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(known), "doc_id")     # MOST_LABELS rows a language at most
+    seen = seen.mapInArrow(training_chains, "doc_id long, chain long, text string, label string").orderBy("doc_id", "chain", "text").toArrow()
     texts = pa.concat_arrays(seen["text"].chunks) if seen.num_rows else pa.array([], pa.string())
     model = docs.sparkSession.sparkContext.broadcast(fit_language_model(texts, seen["label"].to_pylist()))
 

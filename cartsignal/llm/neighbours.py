@@ -26,6 +26,7 @@ SHARE = 0.55                # of the index that a query searches
 SAMPLE = 16_384             # vectors that the centroids are fitted on, at most
 STRIPS = 8                  # the index is dealt out by groups of first centroids
 ENTRY_BLOCK, QUERY_BLOCK = 16_384, 4_096
+WALK_QUERIES = 256          # queries whose cells one task picks
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -118,6 +119,7 @@ def indexed_neighbours(vectors: DataFrame, query_modulo: int, count: int) -> Dat
     strip_sizes = [int(counts[s::STRIPS].sum()) for s in range(STRIPS)]
     blocks = max(strip_sizes) // ENTRY_BLOCK + 1
     turns = int(counts.sum()) // query_modulo // QUERY_BLOCK + 1
+    walks = int(counts.sum()) // query_modulo // WALK_QUERIES + 1
 
     def visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +160,7 @@ def indexed_neighbours(vectors: DataFrame, query_modulo: int, count: int) -> Dat
                          "score": pa.array(columns[2], pa.float64())})
 
     every = lambda n: F.explode(F.expr(f"sequence(0, {n - 1})"))
-    queries = entries.filter(F.col("vec_id") % query_modulo == 0).select("vec_id", "embedding").repartition("vec_id")
+    queries = entries.filter(F.col("vec_id") % query_modulo == 0).select("vec_id", "embedding").repartition(walks, "vec_id")
     queries = queries.mapInArrow(visits, "query_id long, vector array<double>, strip int, marks binary")
     queries = queries.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int")).withColumn("block", every(blocks))
     blocked = entries.withColumn("entry_strip", F.floor(F.col("cell") / len(second)).cast("int") % STRIPS)

@@ -1,5 +1,6 @@
 """The training-data operators on small made-up rows, against brute force or laws they must keep."""
 
+import itertools
 import random
 import re
 import zlib
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cartsignal.llm.components import components
 from cartsignal.llm.decontamination import benchmark_leaks, decontaminated
 from cartsignal.llm.elias_fano import EliasFano
-from cartsignal.llm.language import language_predictions, language_runs
+from cartsignal.llm.language import MOST_CHAINS, RUN, chances, training_chains, language_predictions, language_runs
 from cartsignal.llm.language_model import language_model_scores
 from cartsignal.llm.mixing import mix_documents, mix_pieces, mix_slots, mixed
 from cartsignal.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -348,6 +349,35 @@ def test_languages_on_held_out_documents(labelled, empty):
     assert language_predictions(empty).count() == 0
 
 
+def test_word_chances_equal_those_of_all_labelings():
+    draw = np.random.default_rng(4)
+    emission, moves = draw.normal(size=(6, 5, 3)), draw.normal(size=(3, 3))
+    length = np.array([5, 1, 2, 3, 4, 5])
+    inside = np.arange(5) < length[:, None]
+    chance, moved = chances(np.where(inside[:, :, None], emission, 0), inside, moves)
+    total = np.zeros((3, 3))
+    for chain, size in enumerate(length):
+        paths = list(itertools.product(range(3), repeat=int(size)))
+        weight = np.exp([sum(emission[chain, i, k] for i, k in enumerate(p)) + sum(moves[a, b] for a, b in zip(p, p[1:])) for p in paths])
+        weight /= weight.sum()
+        wanted = np.zeros((size, 3))
+        for path, w in zip(paths, weight):
+            wanted[np.arange(size), path] += w
+            for a, b in zip(path, path[1:]):
+                total[a, b] += w
+        assert np.allclose(chance[chain, :size], wanted)
+    assert np.allclose(moved, total)
+
+
+def test_training_gathers_bounded_pieces():
+    long_text = " ".join(f"wort{i % 7}é" for i in range(100_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": [long_text, None, "two words", "x" * 9_000], "label": ["a", "b", "c", "d"]})
+    got = pa.Table.from_batches(training_chains([batch])).to_pylist()
+    first = [r for r in got if r["doc_id"] == 1]
+    assert len(first) == MOST_CHAINS and all(len(r["text"].split()) <= RUN and r["text"] in long_text for r in first)
+    assert [(r["doc_id"], r["text"], r["label"]) for r in got[MOST_CHAINS:]] == [(3, "two words", "c")]
+
+
 def test_language_runs_of_a_text_that_switches(spark, labelled):
     draw = random.Random(6)
     one, two = sentence(draw, 30, "aeioulmn"), sentence(draw, 20, "krtzsgux")      # made-up languages, as in `labelled`
