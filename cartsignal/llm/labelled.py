@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+PARTS = 16      # of a label
+
 
 def held_out(key: str, modulo: int, remainder: int) -> Column:
     """Whether crc32 of the key, as text, leaves the remainder; false for null keys."""
@@ -30,7 +32,11 @@ def training_labels(labels: DataFrame, column: str, modulo: int, remainder: int,
 def training_labels_of_each(labels: DataFrame, column: str, modulo: int, remainder: int, most: int) -> DataFrame:
     """The known_labels of at most `most` documents for each label, drawn by a hash of doc_id.
 
-    Up to 1,000, Spark cuts each partition to that many before it shuffles them.
+    Each of PARTS parts of a label is cut first, so that no task reads more than PARTS * `most`
+    rows of a frequent label to draw among them.
     """
-    drawn = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return known_labels(labels, column, modulo, remainder).withColumn("drawn", drawn).filter(F.col("drawn") <= most).drop("drawn")
+    known = known_labels(labels, column, modulo, remainder).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
+    for group in (["label", "part"], ["label"]):
+        drawn = F.row_number().over(W.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        known = known.withColumn("drawn", drawn).filter(F.col("drawn") <= most)
+    return known.select("doc_id", "label")
