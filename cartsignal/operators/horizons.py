@@ -133,6 +133,21 @@ def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZ
     ).withColumn("_latest", decode_latest(F.col("_latest_key"))).drop("_latest_key")
 
 
+def pair_type_sums(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
+    """Per pair with known category and brand in the longest horizon, per horizon and seen type: its decayed sum.
+
+    Columns: user_id, sku_id, horizon, type; w, the exact decimal sum; and _events, the
+    number of rows behind it. Both are 0 in horizons before the type's first row.
+    """
+    rows = _slotted(actions, cutoff, horizons, ["user_id", "sku_id"], with_weights=True).where("_dims")
+    rows = rows.select("user_id", "sku_id", "type", "_slot", "_w",
+                       F.explode(F.array(*[F.lit(i) for i in horizons])).alias("horizon"))
+    inside = F.col("_slot") <= F.col("horizon")
+    return rows.groupBy("user_id", "sku_id", "horizon", "type").agg(
+        F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0).cast(WEIGHT_TYPE))).alias("w"),
+        F.count_if(inside).alias("_events"))
+
+
 def user_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
     """One row per user with a row in the longest horizon, in one aggregate.
 

@@ -123,21 +123,33 @@ def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS, kinds=RANK_KINDS)
         complete_rank(kind, i, k) for i in horizons for kind, _ in kinds for k in ACTION_TYPES])
 
 
-def horizon_ranks_long(wide: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """The wide ranks as one row per (pair, horizon) with sort_1..6 and isort_1..6."""
-    rows = F.array(*[
-        F.struct(
-            F.lit(i).alias("horizon"),
-            *[F.col(rank_name(kind, i, k)).alias(f"{kind}_{k}") for kind, _ in RANK_KINDS for k in ACTION_TYPES],
-        )
-        for i in horizons
-    ])
-    return wide.select("user_id", "sku_id", F.inline(rows))
-
+def multi_horizon_ranks(sums: DataFrame) -> DataFrame:
+    """Per pair and horizon of pair_type_sums, its ranks sort_1..6 and isort_1..6; 0 where inactive.
 
-def multi_horizon_ranks(activity: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Per pair active in the longest horizon of pair_recent_activity and per horizon, its 12 ranks."""
-    return horizon_ranks_long(horizon_ranks_wide(activity, horizons), horizons)
+    Rows stay narrow, one per pair, horizon, type and kind, until the last aggregate:
+    expressions over all horizons at once cost more than the rows they save. The sums
+    are read by several branches, so pass a stored table.
+    """
+    sides = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(group).alias("_group")) for kind, group in RANK_KINDS])
+    above = sums.where((F.col("w") > 0) & F.col("type").isin(*ACTION_TYPES)).select(
+        "user_id", "sku_id", "horizon", "type", *exact_key(F.col("w")), F.inline(sides))
+    group = ["_kind", "_group", "horizon"]
+    ranked = rank_descending(above, [*group, "type"], VALUE_KEY, "_rank").select("user_id", "sku_id", "horizon", "type", "_kind", "_rank")
+    active = sums.groupBy("user_id", "sku_id", "horizon").agg((F.sum("_events") > 0).alias("_active"))
+    ranks = ranked.groupBy("user_id", "sku_id", "horizon").agg(*[
+        F.max(F.when((F.col("_kind") == F.lit(kind)) & (F.col("type") == F.lit(k)), F.col("_rank"))).alias(f"{kind}_{k}")
+        for kind, _ in RANK_KINDS for k in ACTION_TYPES])
+    rows = active.join(ranks, ["user_id", "sku_id", "horizon"], "left")
+    counts = above.groupBy(*group).agg(*[
+        F.count_if(F.col("type") == F.lit(k)).cast("int").alias(f"_above_{k}") for k in ACTION_TYPES])
+    for kind, key in RANK_KINDS:
+        side = counts.where(F.col("_kind") == F.lit(kind)).select(
+            F.col("_group").alias(key), "horizon", *[F.col(f"_above_{k}").alias(f"_{kind}_above_{k}") for k in ACTION_TYPES])
+        rows = rows.join(side, [key, "horizon"], "left")
+    last = {(kind, k): F.coalesce(F.col(f"_{kind}_above_{k}"), F.lit(0)) + F.lit(1) for kind, _ in RANK_KINDS for k in ACTION_TYPES}
+    return rows.select("user_id", "sku_id", "horizon", *[
+        F.when(F.col("_active"), F.coalesce(F.col(f"{kind}_{k}"), last[kind, k])).otherwise(F.lit(0)).alias(f"{kind}_{k}")
+        for kind, _ in RANK_KINDS for k in ACTION_TYPES])
 
 
 def single_horizon_ranks(activity: DataFrame, kind: str, days: int = 7) -> DataFrame:

@@ -172,7 +172,7 @@ def rank_users_within_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def multi_horizon_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per pair and horizon, its ranks within the shopper and within the product."""
-    return R.multi_horizon_ranks(_recent_pairs(spark, sf_dir))
+    return R.multi_horizon_ranks(materialize(H.pair_type_sums(_tables(spark, sf_dir).actions(), C.SCORING_CUTOFF)))
 
 
 # ---- labels and candidates --------------------------------------------------

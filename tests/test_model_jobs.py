@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartsignal import config as C
-from cartsignal.operators.evaluation import pick_hits
+from cartsignal.operators.evaluation import f11_score, pick_hits
+from cartsignal.operators.labels import pair_labels
+from cartsignal.operators.selection import holdout_flag, repeated_half_sample
 from cartsignal.plans import jobs, model_jobs
 from cartsignal.plans.features import PAIR_FEATURES, USER_FEATURES, feature_drift
 from cartsignal.plans.models import BoostParams, fit_boosted_trees, log_loss, score
@@ -151,3 +153,22 @@ def test_members_score_every_candidate_and_blend(spark):
     picks = model_jobs.ensemble_purchase_picks(spark, data, cutoffs)
     assert 0 < picks.count() <= C.ENSEMBLE_TOP_K
     assert picks.join(scores, ["user_id", "sku_id"], "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("cutoff", [C.USER_BACKTEST_CUTOFF, C.USER_TRAIN_CUTOFF])
+def test_shopper_model_beats_the_base_rate(spark, data, cutoff):
+    fitted = model_jobs.user_model(spark, data, cutoff)
+    rows = jobs.user_train_table(spark, data, cutoff).withColumn("held", holdout_flag(keys=("user_id",))).cache()
+    told = log_loss(score(fitted, rows.where("held"), ["user_id", "label"]), rows.where("not held")).first()
+    assert told["log_loss"] < told["base_log_loss"]
+
+
+def test_picked_shoppers_buy_more_than_drawn_ones(spark, data, monkeypatch):
+    monkeypatch.setattr(C, "USER_TOP_K", 50)    # fewer than the active shoppers, so that the choice matters
+    told = model_jobs.user_backtest(spark, data).agg(F.avg("f11"), F.max("picks")).first()
+    active = jobs.user_table(spark, data, C.USER_TRAIN_CUTOFF).select("user_id")
+    halves = repeated_half_sample(pair_labels(Tables(spark, data).actions(), C.USER_TRAIN_CUTOFF))
+    drawn = [f11_score(active.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(50), halves).agg(F.avg("f11")).first()[0]
+             for seed in range(5)]
+    assert told[1] == 50 < active.count()
+    assert told[0] > sum(drawn) / len(drawn)

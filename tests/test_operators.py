@@ -1,7 +1,9 @@
 """Operators on hand-made rows with hand-worked results."""
 
+import collections
 import datetime as dt
 import math
+import random
 import tempfile
 
 import pytest
@@ -81,11 +83,32 @@ def test_zero_sums_rank_last_without_rows(spark):
 
 
 def test_ranks_ignore_partitioning(acts):
-    a = R.multi_horizon_ranks(H.pair_recent_activity(acts, T)).collect()
-    b = R.multi_horizon_ranks(H.pair_recent_activity(acts.repartition(5), T)).collect()
+    a = R.multi_horizon_ranks(H.pair_type_sums(acts, T)).collect()
+    b = R.multi_horizon_ranks(H.pair_type_sums(acts.repartition(5), T)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_multi_horizon_ranks_follow_their_definition(spark):
+    # Made-up log: few shoppers and products, so that ties, zero sums and inactive horizons abound.
+    rng = random.Random(5)
+    log = [(rng.randrange(6), rng.randrange(5), T - dt.timedelta(hours=rng.randrange(1, 190)), None, rng.randrange(1, 7),
+            rng.choice([8, 8, None]), 1) for _ in range(120)]
+    sums = collections.defaultdict(lambda: [0] * 7)
+    for user, sku, time, _, kind, cate, _ in log:
+        for i in range(1, 8):
+            if cate and time >= T - dt.timedelta(days=i):
+                sums[user, sku, i][kind] += round(10**15 * math.exp(-((T - time) // dt.timedelta(days=1))))
+    expected = {}
+    for user, sku, _ in [key for key in sums if key[2] == 7]:
+        for i in range(1, 8):
+            mine = sums.get((user, sku, i))
+            expected[user, sku, i] = tuple(
+                1 + sum(w[k] > mine[k] for key, w in sums.items() if key[2] == i and key[at] == (user, sku)[at]) if mine else 0
+                for at in (0, 1) for k in range(1, 7))
+    got = R.multi_horizon_ranks(H.pair_type_sums(spark.createDataFrame(log, ACTION_SCHEMA), T)).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in got} == expected and len(got) == len(expected)
+
+
 def test_horizon_counts_grow(acts):
     row = H.horizon_counts(acts, A.PAIR_KEYS, T).where("user_id = 1 AND sku_id = 10").first()
     assert (row["action_1d_1"], row["action_6d_1"], row["action_7d_1"]) == (1, 1, 2)
