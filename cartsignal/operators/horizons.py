@@ -1,11 +1,10 @@
 """Recent activity over seven nested look-back horizons, in one aggregate.
 
 Horizon i is [cutoff - i days, cutoff). Instead of one pass and one join per
-horizon, every event gets its slot (the smallest horizon holding it) and a
-single grouped aggregate sums conditional counts for all horizons at once.
-For the pair grain the same aggregate also yields the exact decayed sums the
-ranks need, the first horizon in which the pair has a row with known category
-and brand, and its latest such row.
+horizon, every event gets its slot (the smallest horizon holding it). Per shopper,
+a single grouped aggregate then sums conditional counts for all horizons at once.
+Per pair, the log is first summed by type and slot, and counts, decayed sums for
+the ranks and the latest category and brand all come from that smaller table.
 """
 
 from __future__ import annotations
@@ -26,6 +25,9 @@ _SHIFT = 2**31
 _TEN10 = 10**10
 _TEN20 = 10**20
 
+# Exact sums of decay weights; ranks split them into whole part and fraction without loss.
+SUM_TYPE = "decimal(28,15)"
+
 
 def _dec(value: int) -> Column:
     return F.lit(Decimal(value)).cast("decimal(38,0)")
@@ -64,8 +66,10 @@ def horizon_count_columns(horizons=HORIZONS) -> list[str]:
     return [f"action_{i}d_{k}" for i in horizons for k in ACTION_TYPES]
 
 
-def weight_sum_column(i: int, k: int) -> str:
-    return f"_w{i}_{k}"
+def _per_horizon(template: str, horizons) -> list[Column]:
+    """action_{i}d_{k} by a SQL expression of i and k. Text, since building hundreds of
+    columns call by call takes seconds."""
+    return [F.expr(f"{template.format(i=i, k=k)} AS action_{i}d_{k}") for i in horizons for k in ACTION_TYPES]
 
 
 def horizon_slot(time_col: Column, cutoff: dt.datetime, horizons=HORIZONS) -> Column:
@@ -93,59 +97,56 @@ def _slotted(actions: DataFrame, cutoff: dt.datetime, horizons, keys, with_weigh
 def horizon_counts(actions: DataFrame, keys, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
     """Per key with a row in the longest horizon, action_{i}d_{k} for every horizon and type."""
     rows = _slotted(actions, cutoff, horizons, keys, with_weights=False)
-    return rows.groupBy(*keys).agg(*[
-        F.count_if((F.col("_slot") <= F.lit(i)) & (F.col("type") == F.lit(k))).alias(f"action_{i}d_{k}")
-        for i in horizons for k in ACTION_TYPES
-    ])
+    return rows.groupBy(*keys).agg(*_per_horizon("count_if(_slot <= {i} AND type = {k})", horizons))
 
 
-def pair_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
-    """One row per pair with a row in the longest horizon.
+def pair_slots(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
+    """The longest horizon's rows, summed per pair, type and first horizon that holds them (_slot).
 
-    Columns: user_id, sku_id, action_{i}d_{k} over all rows; _events, the number
-    of rows; exact decimal
-    decayed sums _w{i}_{k} over rows with known category and brand;
-    _first_slot, the first horizon with such a row (null when none); and
-    _latest, the struct (cate, brand) of the latest such row, the largest cate
-    and then brand winning ties on time.
+    Columns: user_id, sku_id, type, _slot; _events, the number of rows; _known, of those with
+    known category and brand; _w, their exact decayed sum; _latest_key, the latest of them.
+    Counts, sums and ranks of all horizons follow from this one read of the log.
     """
     rows = _slotted(actions, cutoff, horizons, ["user_id", "sku_id"], with_weights=True)
-    zero = F.lit(0).cast(WEIGHT_TYPE)
-    counts = [
-        F.count_if((F.col("_slot") <= F.lit(i)) & (F.col("type") == F.lit(k))).alias(f"action_{i}d_{k}")
-        for i in horizons for k in ACTION_TYPES
-    ]
-    weights = [
-        F.sum(
-            F.when(
-                F.col("_dims") & (F.col("_slot") <= F.lit(i)) & (F.col("type") == F.lit(k)),
-                F.col("_w"),
-            ).otherwise(zero)
-        ).alias(weight_sum_column(i, k))
-        for i in horizons for k in ACTION_TYPES
-    ]
-    return rows.groupBy("user_id", "sku_id").agg(
-        *counts,
+    return rows.groupBy("user_id", "sku_id", "type", "_slot").agg(
         F.count(F.lit(1)).alias("_events"),
-        *weights,
-        F.min(F.when(F.col("_dims"), F.col("_slot"))).alias("_first_slot"),
+        F.count_if("_dims").alias("_known"),
+        F.sum(F.when(F.col("_dims"), F.col("_w")).otherwise(F.lit(0).cast(WEIGHT_TYPE))).cast(SUM_TYPE).alias("_w"),
         F.max("_latest_key").alias("_latest_key"),
+    )
+
+
+def pair_recent_activity(slots: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """One row per pair of pair_slots.
+
+    Columns: user_id, sku_id; action_{i}d_{k} over all rows; weight_1..weight_6, the decayed
+    sums over the longest horizon's rows with known category and brand, as doubles; and
+    _latest, the struct (cate, brand) of the latest such row, the largest cate and then
+    brand winning ties on time.
+    """
+    zero = F.lit(0).cast(SUM_TYPE)
+    counts = _per_horizon("sum(if(_slot <= {i} AND type = {k}, _events, 0))", horizons)
+    weights = [
+        F.sum(F.when(F.col("type") == F.lit(k), F.col("_w")).otherwise(zero)).cast("double").alias(f"weight_{k}")
+        for k in ACTION_TYPES
+    ]
+    return slots.groupBy("user_id", "sku_id").agg(
+        *counts, *weights, F.max("_latest_key").alias("_latest_key"),
     ).withColumn("_latest", decode_latest(F.col("_latest_key"))).drop("_latest_key")
 
 
-def pair_type_sums(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
-    """Per pair with known category and brand in the longest horizon, per horizon and seen type: its decayed sum.
+def pair_type_sums(slots: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Per pair of pair_slots with known category and brand, per horizon and seen type: its decayed sum.
 
-    Columns: user_id, sku_id, horizon, type; w, the exact decimal sum; and _events, the
+    Columns: user_id, sku_id, horizon, type; w, the exact decimal sum; and _known, the
     number of rows behind it. Both are 0 in horizons before the type's first row.
     """
-    rows = _slotted(actions, cutoff, horizons, ["user_id", "sku_id"], with_weights=True).where("_dims")
-    rows = rows.select("user_id", "sku_id", "type", "_slot", "_w",
-                       F.explode(F.array(*[F.lit(i) for i in horizons])).alias("horizon"))
+    rows = slots.where("_known > 0").select(
+        "user_id", "sku_id", "type", "_slot", "_known", "_w", F.explode(F.array(*[F.lit(i) for i in horizons])).alias("horizon"))
     inside = F.col("_slot") <= F.col("horizon")
     return rows.groupBy("user_id", "sku_id", "horizon", "type").agg(
-        F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0).cast(WEIGHT_TYPE))).alias("w"),
-        F.count_if(inside).alias("_events"))
+        F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("w"),
+        F.sum(F.when(inside, F.col("_known")).otherwise(F.lit(0))).alias("_known"))
 
 
 def user_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:
@@ -158,10 +159,7 @@ def user_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZ
     rows = _slotted(actions, cutoff, horizons, ["user_id"], with_weights=True)
     zero = F.lit(0).cast(WEIGHT_TYPE)
     agg = rows.groupBy("user_id").agg(
-        *[
-            F.count_if((F.col("_slot") <= F.lit(i)) & (F.col("type") == F.lit(k))).alias(f"action_{i}d_{k}")
-            for i in horizons for k in ACTION_TYPES
-        ],
+        *_per_horizon("count_if(_slot <= {i} AND type = {k})", horizons),
         F.count(F.lit(1)).alias("inter_num"),
         *[
             F.sum(F.when(F.col("type") == F.lit(k), F.col("_w")).otherwise(zero)).alias(f"_weight_{k}")

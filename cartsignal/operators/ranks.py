@@ -13,20 +13,18 @@ from one count per group, and zero sums cost no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, HORIZONS
-from cartsignal.operators.horizons import weight_sum_column
 
 RANK_KINDS = (("sort", "user_id"), ("isort", "sku_id"))
 
 
-def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str, wanted: Column | None = None) -> DataFrame:
+def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str) -> DataFrame:
     """Add rank_col: 1 + number of rows of the same group with a larger value.
 
-    value_cols are compared in order (lexicographically), all descending. All rows
-    count; with `wanted`, only rows that meet it are returned.
+    value_cols are compared in order (lexicographically), all descending.
     """
     group_cols = list(group_cols)
     value_cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
@@ -39,8 +37,6 @@ def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str, want
         *value_cols,
         (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
     )
-    if wanted is not None:
-        rows = rows.where(wanted)
     return rows.join(ranked, [*group_cols, *value_cols], "inner")
 
 
@@ -63,96 +59,38 @@ def rank_columns(horizons=HORIZONS) -> list[str]:
     return [rank_name(kind, i, k) for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES]
 
 
-def _above_name(kind: str, i: int, k: int) -> str:
-    return f"_above_{rank_name(kind, i, k)}"
-
-
-def positive_ranks(activity: DataFrame, horizons=HORIZONS, kinds=RANK_KINDS, wanted: Column | None = None) -> DataFrame:
-    """Per pair of pair_recent_activity, the rank of every decayed sum above zero; null for the others.
-
-    All pairs are ranked; with `wanted`, a condition on activity, only the pairs that meet
-    it are returned. Pairs without a sum above zero have no row.
-    """
-    spots = [(i, k) for i in horizons for k in ACTION_TYPES]
-    wanted = F.lit(True) if wanted is None else F.coalesce(wanted, F.lit(False))
-    sides = []
-    for side, (_, group) in enumerate(kinds):
-        entries = F.array(*[
-            F.struct(F.lit(side * len(spots) + at).alias("_spot"), F.col(weight_sum_column(i, k)).alias("w"))
-            for at, (i, k) in enumerate(spots)
-        ])
-        long = activity.select(F.col(group).alias("_group"), "user_id", "sku_id", wanted.alias("_wanted"), F.inline(entries))
-        sides.append(long.where(F.col("w") > 0).select(
-            "_group", "_spot", "user_id", "sku_id", "_wanted", *exact_key(F.col("w"))))
-    long = sides[0]
-    for side in sides[1:]:
-        long = long.unionByName(side)
-    ranked = rank_descending(long, ["_group", "_spot"], VALUE_KEY, "_rank", F.col("_wanted"))
-    names = [rank_name(kind, i, k) for kind, _ in kinds for i, k in spots]
-    return ranked.groupBy("user_id", "sku_id").agg(*[
-        F.max(F.when(F.col("_spot") == F.lit(at), F.col("_rank"))).alias(name) for at, name in enumerate(names)
-    ])
-
-
-def positive_counts(activity: DataFrame, kind: str, horizons=HORIZONS) -> DataFrame:
-    """Per shopper (kind 'sort') or product ('isort'), the number of its pairs with a decayed sum above zero."""
-    return activity.groupBy(dict(RANK_KINDS)[kind]).agg(*[
-        F.count_if(F.col(weight_sum_column(i, k)) > 0).cast("int").alias(_above_name(kind, i, k))
-        for i in horizons for k in ACTION_TYPES
-    ])
-
-
-def complete_rank(kind: str, i: int, k: int) -> Column:
-    """The rank on rows that have _first_slot and the columns of positive_ranks and positive_counts.
-
-    A pair is active in horizon i when it has a row with known category and brand
-    there; its zero sums tie for last. Inactive pairs get 0.
-    """
-    last = F.when(F.col("_first_slot") <= F.lit(i), F.col(_above_name(kind, i, k)) + F.lit(1))
-    return F.coalesce(F.col(rank_name(kind, i, k)), last, F.lit(0)).alias(rank_name(kind, i, k))
-
-
-def horizon_ranks_wide(activity: DataFrame, horizons=HORIZONS, kinds=RANK_KINDS) -> DataFrame:
-    """Per pair of pair_recent_activity, sort_{i}d_{k} and isort_{i}d_{k}; 0 where inactive."""
-    active = activity.where(F.col("_first_slot").isNotNull())
-    rows = active.select("user_id", "sku_id", "_first_slot").join(
-        positive_ranks(active, horizons, kinds), ["user_id", "sku_id"], "left")
-    for kind, group in kinds:
-        rows = rows.join(positive_counts(active, kind, horizons), group, "left")
-    return rows.select("user_id", "sku_id", *[
-        complete_rank(kind, i, k) for i in horizons for kind, _ in kinds for k in ACTION_TYPES])
-
-
-def multi_horizon_ranks(sums: DataFrame) -> DataFrame:
+def multi_horizon_ranks(sums: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per pair and horizon of pair_type_sums, its ranks sort_1..6 and isort_1..6; 0 where inactive.
 
     Rows stay narrow, one per pair, horizon, type and kind, until the last aggregate:
     expressions over all horizons at once cost more than the rows they save. The sums
-    are read by several branches, so pass a stored table.
+    are read by several branches, so pass a stored table. All pairs are ranked; with
+    `pairs` (user_id, sku_id), only those are returned.
     """
     sides = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(group).alias("_group")) for kind, group in RANK_KINDS])
     above = sums.where((F.col("w") > 0) & F.col("type").isin(*ACTION_TYPES)).select(
         "user_id", "sku_id", "horizon", "type", *exact_key(F.col("w")), F.inline(sides))
     group = ["_kind", "_group", "horizon"]
     ranked = rank_descending(above, [*group, "type"], VALUE_KEY, "_rank").select("user_id", "sku_id", "horizon", "type", "_kind", "_rank")
-    active = sums.groupBy("user_id", "sku_id", "horizon").agg((F.sum("_events") > 0).alias("_active"))
+    wanted = sums if pairs is None else sums.join(pairs.select("user_id", "sku_id"), ["user_id", "sku_id"], "left_semi")
+    active = wanted.groupBy("user_id", "sku_id", "horizon").agg((F.sum("_known") > 0).alias("_active"))
     ranks = ranked.groupBy("user_id", "sku_id", "horizon").agg(*[
-        F.max(F.when((F.col("_kind") == F.lit(kind)) & (F.col("type") == F.lit(k)), F.col("_rank"))).alias(f"{kind}_{k}")
+        F.expr(f"max(if(_kind = '{kind}' AND type = {k}, _rank, NULL)) AS {kind}_{k}")
         for kind, _ in RANK_KINDS for k in ACTION_TYPES])
     rows = active.join(ranks, ["user_id", "sku_id", "horizon"], "left")
     counts = above.groupBy(*group).agg(*[
-        F.count_if(F.col("type") == F.lit(k)).cast("int").alias(f"_above_{k}") for k in ACTION_TYPES])
+        F.expr(f"CAST(count_if(type = {k}) AS INT) AS _above_{k}") for k in ACTION_TYPES])
     for kind, key in RANK_KINDS:
         side = counts.where(F.col("_kind") == F.lit(kind)).select(
             F.col("_group").alias(key), "horizon", *[F.col(f"_above_{k}").alias(f"_{kind}_above_{k}") for k in ACTION_TYPES])
         rows = rows.join(side, [key, "horizon"], "left")
-    last = {(kind, k): F.coalesce(F.col(f"_{kind}_above_{k}"), F.lit(0)) + F.lit(1) for kind, _ in RANK_KINDS for k in ACTION_TYPES}
     return rows.select("user_id", "sku_id", "horizon", *[
-        F.when(F.col("_active"), F.coalesce(F.col(f"{kind}_{k}"), last[kind, k])).otherwise(F.lit(0)).alias(f"{kind}_{k}")
+        F.expr(f"if(_active, coalesce({kind}_{k}, _{kind}_above_{k} + 1, 1), 0) AS {kind}_{k}")
         for kind, _ in RANK_KINDS for k in ACTION_TYPES])
 
 
-def single_horizon_ranks(activity: DataFrame, kind: str, days: int = 7) -> DataFrame:
-    """sort_k (kind 'sort') or isort_k (kind 'isort') from pair_recent_activity over one horizon."""
-    wide = horizon_ranks_wide(activity, (days,), ((kind, dict(RANK_KINDS)[kind]),))
-    return wide.withColumnsRenamed({rank_name(kind, days, k): f"{kind}_{k}" for k in ACTION_TYPES})
+def ranks_by_pair(ranks: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """The rows of multi_horizon_ranks side by side: per pair, sort_{i}d_{k} and isort_{i}d_{k}."""
+    return ranks.groupBy("user_id", "sku_id").agg(*[
+        F.expr(f"max(if(horizon = {i}, {kind}_{k}, NULL)) AS {rank_name(kind, i, k)}")
+        for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES])

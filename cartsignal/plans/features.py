@@ -1,6 +1,6 @@
 """Pair and shopper feature tables at a cutoff.
 
-A single stored aggregate of the recent window supplies counts, decayed sums,
+A single stored aggregate of the recent window (pair_slots) supplies counts, decayed sums,
 ranks and popularity, and one read of the history supplies all ratios. What is
 known of a user, and of a product, is joined first; candidates then meet each of
 the two tables once, and AQE broadcasts them when they are small. Feature columns come out in a fixed order
@@ -31,8 +31,9 @@ from cartsignal.operators.activity import (
 from cartsignal.operators.horizons import (
     horizon_count_columns,
     pair_recent_activity,
+    pair_slots,
+    pair_type_sums,
     user_recent_activity,
-    weight_sum_column,
 )
 from cartsignal.operators.labels import pair_labels, user_labels
 from cartsignal.operators.profiles import (
@@ -45,14 +46,7 @@ from cartsignal.operators.profiles import (
     user_profile,
     user_profile_at_cutoff,
 )
-from cartsignal.operators.ranks import (
-    RANK_KINDS,
-    complete_rank,
-    positive_counts,
-    positive_ranks,
-    rank_columns,
-    rank_name,
-)
+from cartsignal.operators.ranks import multi_horizon_ranks, rank_columns, ranks_by_pair
 from cartsignal.session import materialize
 from cartsignal.sources.tables import Tables
 
@@ -99,7 +93,7 @@ def target_candidates(activity: DataFrame, target_cate: int = TARGET_CATE) -> Da
 
 
 def pair_candidates(tables: Tables, cutoff: dt.datetime, target_cate: int = TARGET_CATE) -> DataFrame:
-    activity = pair_recent_activity(tables.actions(), cutoff)
+    activity = pair_recent_activity(pair_slots(tables.actions(), cutoff))
     return target_candidates(activity, target_cate).select("user_id", "sku_id", "cate", "brand")
 
 
@@ -128,11 +122,11 @@ class HistoryCounts:
         return ratios_from_counts(counts, key, kind)
 
 
-def pair_popularity(activity: DataFrame, days: int) -> DataFrame:
-    """product_popularity over the longest horizon, `days`, of pair_recent_activity."""
-    counts = {k: F.col(f"action_{days}d_{k}") for k in ACTION_TYPES}
-    summed = activity.groupBy("sku_id").agg(
-        F.sum("_events").alias("cnt"), *[F.sum(c).alias(f"action_{days}d_{k}") for k, c in counts.items()])
+def pair_popularity(slots: DataFrame) -> DataFrame:
+    """product_popularity over the longest horizon of pair_slots."""
+    counts = {k: F.col(f"_type_{k}") for k in ACTION_TYPES}
+    summed = slots.groupBy("sku_id").agg(F.sum("_events").alias("cnt"), *[
+        F.sum(F.when(F.col("type") == F.lit(k), F.col("_events")).otherwise(F.lit(0))).alias(f"_type_{k}") for k in ACTION_TYPES])
     return summed.select("sku_id", "cnt", trend_score(counts).alias("trend"))
 
 
@@ -153,42 +147,27 @@ def pair_features(
     snapshot unless comments_before is given.
     """
     actions = tables.actions()
-    longest = max(horizons)
-    # Candidates, counts, popularity and both rank sides all read this one aggregate.
-    activity = materialize(pair_recent_activity(actions, cutoff, horizons))
+    # Candidates, counts, popularity and ranks all come from this one read of the recent log.
+    slots = materialize(pair_slots(actions, cutoff, horizons))
     history = history or HistoryCounts(actions, history_start, cutoff, daily=False)
-    candidates = target_candidates(activity, target_cate).select(
-        "user_id",
-        "sku_id",
-        "cate",
-        "brand",
-        "_first_slot",
-        *[F.col(weight_sum_column(longest, k)).cast("double").alias(f"weight_{k}") for k in ACTION_TYPES],
-        *horizon_count_columns(horizons),
-    )
-    ranks = positive_ranks(activity, horizons, wanted=F.col("_latest.cate") == F.lit(target_cate))
-    users = (
-        positive_counts(activity, "sort", horizons)
-        .join(user_profile(tables.shoppers()), "user_id", "left")
-        .join(history.ratios("user", cutoff), "user_id", "left")
-    )
+    candidates = materialize(target_candidates(pair_recent_activity(slots, horizons), target_cate).select(
+        *PAIR_KEYS, "cate", "brand", *WEIGHT_COLUMNS, *horizon_count_columns(horizons)))
+    ranks = ranks_by_pair(multi_horizon_ranks(materialize(pair_type_sums(slots, horizons)), candidates), horizons)
+    users = user_profile(tables.shoppers()).join(history.ratios("user", cutoff), "user_id", "full")
     products = (
-        positive_counts(activity, "isort", horizons)
-        .join(pair_popularity(activity, longest), "sku_id", "left")
+        pair_popularity(slots)
         .join(product_profile(tables.skus()).withColumnsRenamed({"cate": "sku_cate", "brand": "sku_brand"}), "sku_id", "left")
         .join(comment_profile(tables.comments(), comments_before), "sku_id", "left")
         .join(history.ratios("product", cutoff), "sku_id", "left")
     )
     # One join attaches everything known of a product, the last one, so a hot product's pairs can be split.
     wide = candidates.join(ranks, list(PAIR_KEYS), "left").join(users, "user_id", "left").join(products, "sku_id", "left")
-    computed = {rank_name(kind, i, k): complete_rank(kind, i, k)
-                for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES}
     return wide.select(
         "user_id",
         "sku_id",
         "cate",
         "brand",
-        *[F.coalesce(computed.get(c, F.col(c)).cast("double"), F.lit(0.0)).alias(c) for c in pair_feature_names(horizons)],
+        *[F.expr(f"coalesce(CAST({c} AS DOUBLE), 0D) AS {c}") for c in pair_feature_names(horizons)],
     )
 
 

@@ -155,24 +155,24 @@ def multi_horizon_user_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return H.horizon_counts(_tables(spark, sf_dir).actions(), ["user_id"], C.SCORING_CUTOFF)
 
 
-def _recent_pairs(spark: SparkSession, sf_dir: str, horizons=C.HORIZONS) -> DataFrame:
-    actions = _tables(spark, sf_dir).actions()
-    return materialize(H.pair_recent_activity(actions, C.SCORING_CUTOFF, horizons))
+def _recent_ranks(spark: SparkSession, sf_dir: str, horizons=C.HORIZONS) -> DataFrame:
+    slots = H.pair_slots(_tables(spark, sf_dir).actions(), C.SCORING_CUTOFF, horizons)
+    return R.multi_horizon_ranks(materialize(H.pair_type_sums(slots, horizons)))
 
 
 def rank_products_within_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's rank among its shopper's products, per action type, over the last week."""
-    return R.single_horizon_ranks(_recent_pairs(spark, sf_dir, (C.LOOKBACK_DAYS,)), "sort", C.LOOKBACK_DAYS)
+    return _recent_ranks(spark, sf_dir, (C.LOOKBACK_DAYS,)).select("user_id", "sku_id", *[f"sort_{k}" for k in C.ACTION_TYPES])
 
 
 def rank_users_within_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair's rank among its product's shoppers, per action type, over the last week."""
-    return R.single_horizon_ranks(_recent_pairs(spark, sf_dir, (C.LOOKBACK_DAYS,)), "isort", C.LOOKBACK_DAYS)
+    return _recent_ranks(spark, sf_dir, (C.LOOKBACK_DAYS,)).select("user_id", "sku_id", *[f"isort_{k}" for k in C.ACTION_TYPES])
 
 
 def multi_horizon_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per pair and horizon, its ranks within the shopper and within the product."""
-    return R.multi_horizon_ranks(materialize(H.pair_type_sums(_tables(spark, sf_dir).actions(), C.SCORING_CUTOFF)))
+    return _recent_ranks(spark, sf_dir)
 
 
 # ---- labels and candidates --------------------------------------------------

@@ -57,34 +57,38 @@ def test_decayed_sums(acts):
     assert rows[(3, 12)]["weight_3"] == pytest.approx(math.exp(-3), abs=1e-12)
 
 
+def ranks(rows, horizons=tuple(range(1, 8))):
+    return R.multi_horizon_ranks(H.pair_type_sums(H.pair_slots(rows, T, horizons), horizons))
+
+
 def test_ranks_within_user(acts):
-    activity = H.pair_recent_activity(acts, T, (7,))
-    sort = {(r["user_id"], r["sku_id"]): r["sort_1"] for r in R.single_horizon_ranks(activity, "sort").collect()}
+    sort = {(r["user_id"], r["sku_id"]): r["sort_1"] for r in ranks(acts, (7,)).collect()}
     assert sort == {(1, 10): 2, (1, 11): 1, (2, 10): 1, (3, 12): 1}
 
 
 def test_horizon_ranks_zero_when_inactive(acts):
-    wide = {(r["user_id"], r["sku_id"]): r for r in R.horizon_ranks_wide(H.pair_recent_activity(acts, T)).collect()}
+    wide = {(r["user_id"], r["sku_id"]): r for r in R.ranks_by_pair(ranks(acts)).collect()}
     assert wide[(1, 10)]["sort_1d_1"] == 2
     assert wide[(2, 10)]["sort_1d_1"] == 0
     assert wide[(3, 12)]["isort_1d_3"] == 0
     assert wide[(3, 12)]["isort_7d_3"] == 1
 
 
-def test_zero_sums_rank_last_without_rows(spark):
+def test_zero_sums_rank_last(spark):
     # Made-up pairs: one product, three shoppers with carts, two that only browsed, one without category.
     at = dt.datetime(2016, 4, 15, 12)
     log = [(u, 7, at - dt.timedelta(days=d), None, k, c, 1) for u, d, k, c in
            [(1, 0, 2, 8), (2, 0, 2, 8), (3, 1, 2, 8), (4, 0, 1, 8), (5, 0, 1, 8), (6, 0, 1, None)]]
-    activity = H.pair_recent_activity(spark.createDataFrame(log, ACTION_SCHEMA), T)
-    ranks = {r["user_id"]: r["isort_7d_2"] for r in R.horizon_ranks_wide(activity).collect()}
-    assert ranks == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
-    assert R.positive_ranks(activity).where("isort_7d_2 is not null").count() == 3
+    rows = spark.createDataFrame(log, ACTION_SCHEMA)
+    assert {r["user_id"]: r["isort_2"] for r in ranks(rows, (7,)).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4}
+    sums = H.pair_type_sums(H.pair_slots(rows, T))
+    some = R.multi_horizon_ranks(sums, rows.where("user_id in (3, 5)")).where("horizon = 7").collect()
+    assert {r["user_id"]: r["isort_2"] for r in some} == {3: 3, 5: 4}
 
 
 def test_ranks_ignore_partitioning(acts):
-    a = R.multi_horizon_ranks(H.pair_type_sums(acts, T)).collect()
-    b = R.multi_horizon_ranks(H.pair_type_sums(acts.repartition(5), T)).collect()
+    a = ranks(acts).collect()
+    b = ranks(acts.repartition(5)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
@@ -105,7 +109,7 @@ def test_multi_horizon_ranks_follow_their_definition(spark):
             expected[user, sku, i] = tuple(
                 1 + sum(w[k] > mine[k] for key, w in sums.items() if key[2] == i and key[at] == (user, sku)[at]) if mine else 0
                 for at in (0, 1) for k in range(1, 7))
-    got = R.multi_horizon_ranks(H.pair_type_sums(spark.createDataFrame(log, ACTION_SCHEMA), T)).collect()
+    got = ranks(spark.createDataFrame(log, ACTION_SCHEMA)).collect()
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == expected and len(got) == len(expected)
 
 

@@ -28,7 +28,7 @@ def test_feature_table_plan_stays_in_the_jvm(spark, sf001):
 def test_one_log_scan_for_any_number_of_horizons(spark, sf001):
     actions = Tables(spark, sf001).actions()
     for horizons in ((7,), tuple(range(1, 8))):
-        text = plan_text(H.pair_recent_activity(actions, T, horizons))
+        text = plan_text(H.pair_recent_activity(H.pair_slots(actions, T, horizons), horizons))
         assert text.count(") Scan parquet") == 1
         assert "SortAggregate" not in text
 
