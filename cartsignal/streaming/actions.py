@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from cartsignal.config import ADD_CART, DEL_CART, PURCHASE
 from cartsignal.operators.activity import COUNT_COLUMNS, type_count_aggs
-from cartsignal.session import materialize
 from cartsignal.sources.tables import ACTION_COLUMNS, ACTION_SCHEMA
 
 ACTION_GLOB = "action_log_*.parquet"
@@ -94,14 +93,16 @@ def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     schema = T.StructType([*ACTION_SCHEMA, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
 
     def write_new(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(*ACTION_COLUMNS, F.to_date("time").alias("day")).distinct()
+        rows = batch.select(*ACTION_COLUMNS, F.lit(epoch).cast("long").alias("epoch"))
         if epoch:
-            rows = materialize(rows)
-            days = [r["day"] for r in rows.select("day").distinct().collect()]
+            days = [r["day"] for r in batch.select(F.to_date("time").alias("day")).distinct().collect()]
             stored = batch.sparkSession.read.schema(schema).parquet(out_path).where(F.col("epoch") < epoch)
             touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
-            rows = rows.subtract(stored.where(touched).select(*rows.columns))
-        rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/epoch={epoch}")
+            rows = rows.unionByName(stored.where(touched).select(*rows.columns))
+        # Ranges of time bring copies together and leave few days to a task, so one shuffle serves the comparison and the files.
+        first = rows.repartitionByRange("time", "user_id", "sku_id").groupBy(*ACTION_COLUMNS).agg(F.min("epoch").alias("epoch"))
+        new = first.where(F.col("epoch") == epoch).select(*ACTION_COLUMNS, F.to_date("time").alias("day"))
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/epoch={epoch}")
 
     query = (
         stream.writeStream.foreachBatch(write_new)

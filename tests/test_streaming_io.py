@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartsignal.operators import activity as A
@@ -55,6 +56,23 @@ def test_stream_dedupe_over_batches_and_restarts(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("epoch=*"))) == 4
 
 
+def test_stream_dedupe_shuffles_rows_once(spark, tmp_path, monkeypatch):
+    # Made-up log in two files, one a batch, with one repeated row.
+    for i in range(2):
+        spark.createDataFrame([(1, 2, dt.datetime(2016, 3, 1, h), None, 1, 8, 1) for h in (i, i + 1)], ACTION_SCHEMA).coalesce(
+            1).write.parquet(f"{tmp_path}/in/action_log_{i}.parquet")
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        shuffles.append(self._df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    run_dedupe(action_stream(spark, f"{tmp_path}/in", bytes_per_batch=1), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert shuffles == [1, 1]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
 def test_stream_daily_counts_survive_rerun(spark, data):
     first = rows(jobs.stream_daily_type_counts(spark, data))
     assert first == rows(jobs.stream_daily_type_counts(spark, data))
