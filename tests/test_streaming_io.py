@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartsignal.operators import activity as A
-from cartsignal.plans import jobs
+from cartsignal.plans import jobs, upsert
 from cartsignal.plans.jobs import RECENT
 from cartsignal.plans.upsert import upsert_days, version_path
 from cartsignal.sources.tables import ACTION_SCHEMA, Tables
@@ -101,6 +101,39 @@ def test_upsert_resumes_after_a_write_cut_short(spark, tmp_path):
     assert kept == ["v=2016-03-02", "v=2016-03-04"]
 
 
+def test_upsert_rewrites_rows_a_few_times_only(spark, tmp_path, monkeypatch):
+    # Made-up log: a new pair on each of 20 days but the third, and one pair that returns every day.
+    days = [dt.date(2016, 3, d) for d in range(1, 21)]
+    log = spark.createDataFrame([(user, 2, dt.datetime(2016, 3, d.day, 9), None, 1, 8, 1)
+                                 for d in days if d.day != 3 for user in (0, d.day)], ACTION_SCHEMA)
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if "applied" not in path:
+            written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    got = rows(upsert_days(spark, log, str(tmp_path), days[0], days[-1]).select("user_id", "action_1", "last_time"))
+    assert got == [(0, 19, dt.datetime(2016, 3, 20, 9))] + [(d.day, 1, dt.datetime(2016, 3, d.day, 9)) for d in days if d.day != 3]
+    assert sum(written) < 4 * log.count()
+
+
+def test_upsert_ends_where_an_earlier_call_was_cut_short(spark, tmp_path, monkeypatch):
+    # Made-up log: one pair, one browse on each of four days; the first call stops when it merges the last day.
+    days = [dt.date(2016, 3, d) for d in (1, 2, 3, 4)]
+    log = spark.createDataFrame([(1, 2, dt.datetime(2016, 3, d.day, 9), None, 1, 8, 1) for d in days], ACTION_SCHEMA)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(upsert, "merged", stop)
+        upsert_days(spark, log, str(tmp_path), days[0], days[3])
+    assert [r["action_1"] for r in upsert_days(spark, log, str(tmp_path), days[0], days[2]).collect()] == [3]
+    assert [r["action_1"] for r in upsert_days(spark, log, str(tmp_path), days[0], days[3]).collect()] == [4]
+
+
 def test_ingest_keeps_every_row_once(spark, data, tmp_path):
     from cartsignal.config import HISTORY_START, SCORING_CUTOFF
     from cartsignal.sources import ingest
