@@ -21,8 +21,7 @@ class EliasFano:
 
     def __init__(self, arrays: dict[str, np.ndarray], name: str = ""):
         self.size, self.width = (int(x) for x in arrays[name + "shape"])
-        self.low, self.high, self.ones = (arrays[name + part] for part in ("low", "high", "ones"))
-        self.zeros = np.arange(len(self.ones)) * 64 - self.ones
+        self.low, self.high, self.zeros = (arrays[name + part] for part in ("low", "high", "zeros"))
 
     @staticmethod
     def encode(values: np.ndarray, name: str = "") -> dict[str, np.ndarray]:
@@ -42,7 +41,7 @@ class EliasFano:
             _merge(low, word + 1, np.where(shift > 0, rest >> (U(63) - np.maximum(shift, U(1)) + U(1)), U(0)))
         counts = np.bitwise_count(high_words).astype(np.int64)
         return {name + "shape": np.array([size, width]), name + "low": low, name + "high": high_words,
-                name + "ones": np.cumsum(counts) - counts}
+                name + "zeros": np.arange(len(counts)) * 64 - (np.cumsum(counts) - counts)}
 
     def _low(self, index: np.ndarray) -> np.ndarray:
         at = index * self.width

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cartsignal.llm.components import components
 from cartsignal.llm.decontamination import benchmark_leaks, decontaminated
-from cartsignal.llm.elias_fano import EliasFano
+from cartsignal.llm.elias_fano import EliasFano, map_arrays
 from cartsignal.llm.language import MOST_CHAINS, RUN, chances, training_chains, language_predictions, language_runs
-from cartsignal.llm.language_model import language_model_scores
+from cartsignal.llm.language_model import language_model_scores, train
 from cartsignal.llm.mixing import mix_documents, mix_pieces, mix_slots, mixed
 from cartsignal.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cartsignal.llm.neighbours import nearest_neighbours
@@ -232,6 +232,20 @@ def test_language_model_uses_two_words_of_context(spark):
     assert abs(got[held[1]] - np.log10(x * m * q * q_end)) < 0.02
 
 
+def test_language_model_segments_stay_small(spark):
+    # Made-up texts in which every second word is the same.
+    draw = np.random.default_rng(1)
+    texts = [" ".join(w for n in draw.integers(0, 300, 40) for w in ("the", f"w{n}")) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    model = train(docs, segment_tokens=500)
+    sizes = {s: int(map_arrays(path)["count"].sum()) for s, path in model.files.items()}
+    assert sum(sizes.values()) == model.tokens == 200 * 81 and max(sizes.values()) < 1000
+    assert model.distinct == len({w for t in texts for w in t.split()}) + 1
+    whole, cut = ({r.doc_id: r for r in language_model_scores(docs, segment_tokens=n).collect()} for n in (10**6, 500))
+    for i, r in whole.items():
+        assert r[:6] == cut[i][:6] and abs(r.score - cut[i].score) < 0.005 * abs(r.score)
+
+
 def test_length_histogram_matches_truncation(spark):
     lengths = [0, 3, 3, 5, 1024, 1025, 5000, 5000, 70_000]
     got = {r.n_tokens: r for r in length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()}
