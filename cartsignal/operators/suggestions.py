@@ -14,6 +14,7 @@ from cartsignal.session import materialize
 
 # Likeness is rounded to 15 decimals, so sums are exact and do not depend on partitioning.
 LIKENESS_TYPE = "decimal(28,15)"
+BLOCK = 50      # places of a ranked list that are joined together
 
 
 def product_likeness(carts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -31,6 +32,34 @@ def product_likeness(carts: DataFrame, wanted: DataFrame) -> DataFrame:
     return both.select("basket_sku", "sku_id", likeness.cast(LIKENESS_TYPE).alias("likeness"))
 
 
+def best_scores(baskets: DataFrame, likeness: DataFrame, needed: DataFrame) -> DataFrame:
+    """Summed likeness of products to the shoppers' baskets: at least each shopper's `needed` best ones.
+
+    A product that is like only one basket product scores that likeness, so of each basket's longest
+    list of like products only the best can count. The other lists, mostly short, are read whole.
+    Scores are rounded to 6 decimals; ties go to the smaller sku_id. `needed` has user_id and needed.
+    """
+    score = lambda summed: F.round(summed, 6).cast("double").alias("score")
+    block = lambda place: F.floor(place / F.lit(BLOCK)).alias("block")
+    sizes = likeness.groupBy("basket_sku").agg(F.count(F.lit(1)).alias("size"))
+    longest = Window.partitionBy("user_id").orderBy(F.desc("size"), "basket_sku")
+    baskets = materialize(baskets.join(sizes, "basket_sku").select(
+        "user_id", "basket_sku", F.first("basket_sku").over(longest).alias("longest")))
+    rest = baskets.where("basket_sku != longest").join(likeness, "basket_sku")
+    rest = rest.groupBy("user_id", "longest", "sku_id").agg(F.sum("likeness").alias("summed"))
+    rest = rest.join(likeness.withColumnRenamed("basket_sku", "longest"), ["longest", "sku_id"], "left")
+    rest = rest.select("user_id", "sku_id", score(F.col("summed") + F.coalesce("likeness", F.lit(0))))
+    # Lists are joined in blocks of places, so the places that nobody needs are not read for every shopper.
+    order = Window.partitionBy("basket_sku").orderBy(F.desc("score"), "sku_id")
+    ranked = likeness.select("basket_sku", "sku_id", score(F.col("likeness"))).withColumn("place", F.row_number().over(order) - 1)
+    top = baskets.where("basket_sku = longest").join(needed, "user_id").join(sizes, "basket_sku")
+    top = top.withColumn("needed", F.least("needed", "size")).select(
+        "user_id", "basket_sku", "needed", F.explode(F.sequence(F.lit(0).cast("long"), block(F.col("needed") - 1))).alias("block"))
+    top = top.join(ranked.select("*", block(F.col("place"))), ["basket_sku", "block"]).where("place < needed")
+    # A product in several lists is in `rest` with its whole score, which is not below that of one list.
+    return rest.unionByName(top.select("user_id", "sku_id", "score")).groupBy("user_id", "sku_id").agg(F.max("score").alias("score"))
+
+
 def suggest_new_products(actions: DataFrame, cutoff: dt.datetime, most: int = 10, days: int = LOOKBACK_DAYS,
                          cate: int = TARGET_CATE) -> DataFrame:
     """Up to `most` products of a category for each shopper who added one of it in the `days` before the cutoff.
@@ -45,9 +74,10 @@ def suggest_new_products(actions: DataFrame, cutoff: dt.datetime, most: int = 10
     pairs = materialize(before.groupBy("user_id", "sku_id").agg(F.max(F.when(added, F.col("time"))).alias("added")))
     carts = pairs.where(F.col("added").isNotNull()).select("user_id", "sku_id")
     baskets = pairs.where(F.col("added") >= lit_ts(start)).select("user_id", F.col("sku_id").alias("basket_sku"))
-    likeness = product_likeness(carts, baskets.select(F.col("basket_sku").alias("sku_id")).distinct())
-    scores = baskets.join(likeness, "basket_sku").groupBy("user_id", "sku_id").agg(
-        F.round(F.sum("likeness"), 6).cast("double").alias("score"))
+    likeness = materialize(product_likeness(carts, baskets.select(F.col("basket_sku").alias("sku_id")).distinct()))
+    # Touched products drop out of the best, so as many more are needed.
+    needed = pairs.groupBy("user_id").agg((F.count(F.lit(1)) + F.lit(most)).alias("needed"))
+    scores = best_scores(baskets, likeness, needed)
     new = scores.where(F.col("score") > 0).join(pairs, ["user_id", "sku_id"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
