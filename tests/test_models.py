@@ -1,9 +1,13 @@
 """Boosted trees: the stopping rule, a planted signal, and scoring by the kept rounds."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
+from cartsignal.plans import models
 from cartsignal.plans.models import BoostParams, fit_boosted_trees, score, stopping_round
+from cartsignal.session import store_path
 
 
 def test_stopping_rule_keeps_best_round():
@@ -59,6 +63,17 @@ def test_model_ignores_input_partitioning(planted):
     assert sa == sb
 
 
+def test_a_fit_grows_each_tree_once_and_stores_no_rows(spark, planted, monkeypatch):
+    grown = []
+    grow = models._fit_tree
+    monkeypatch.setattr(models, "_fit_tree", lambda *args: grown.append(args[3]) or grow(*args))
+    stored = set(glob.glob(store_path(spark, "work", "*")))
+    train, holdout = planted.where("user_id % 5 > 0"), planted.where("user_id % 5 = 0")
+    fit_boosted_trees(train, holdout, ("noise", "cart"), BoostParams(max_rounds=6, patience=6, first_share=0.5), keys=("user_id",))
+    assert grown == list(range(6))
+    assert set(glob.glob(store_path(spark, "work", "*"))) == stored
+
+
 def test_backtest_laws(spark):
     import math
     import os
