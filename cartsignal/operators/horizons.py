@@ -125,6 +125,7 @@ def pair_recent_activity(slots: DataFrame, horizons=HORIZONS) -> DataFrame:
     brand winning ties on time.
     """
     zero = F.lit(0).cast(SUM_TYPE)
+    slots = slots.repartition("user_id", "sku_id")      # narrower than partial sums of all horizons
     counts = _per_horizon("sum(if(_slot <= {i} AND type = {k}, _events, 0))", horizons)
     weights = [
         F.sum(F.when(F.col("type") == F.lit(k), F.col("_w")).otherwise(zero)).cast("double").alias(f"weight_{k}")
@@ -136,17 +137,17 @@ def pair_recent_activity(slots: DataFrame, horizons=HORIZONS) -> DataFrame:
 
 
 def pair_type_sums(slots: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Per pair of pair_slots with known category and brand, per horizon and seen type: its decayed sum.
+    """Per pair of pair_slots with known category and brand, and per seen type: its decayed sums.
 
-    Columns: user_id, sku_id, horizon, type; w, the exact decimal sum; and _known, the
-    number of rows behind it. Both are 0 in horizons before the type's first row.
+    Columns: user_id, sku_id, type; w_{i}, the exact decimal sum over horizon i; and
+    _first, the shortest horizon that holds such a row.
     """
-    rows = slots.where("_known > 0").select(
-        "user_id", "sku_id", "type", "_slot", "_known", "_w", F.explode(F.array(*[F.lit(i) for i in horizons])).alias("horizon"))
-    inside = F.col("_slot") <= F.col("horizon")
-    return rows.groupBy("user_id", "sku_id", "horizon", "type").agg(
-        F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias("w"),
-        F.sum(F.when(inside, F.col("_known")).otherwise(F.lit(0))).alias("_known"))
+    # Spread by pair before they are summed: these rows are narrower than partial sums of all horizons.
+    rows = slots.where("_known > 0").select("user_id", "sku_id", "type", "_slot", "_w").repartition("user_id", "sku_id")
+    return rows.groupBy("user_id", "sku_id", "type").agg(
+        *[F.sum(F.when(F.col("_slot") <= i, F.col("_w")).otherwise(F.lit(0).cast(SUM_TYPE))).cast(SUM_TYPE).alias(f"w_{i}")
+          for i in horizons],
+        F.min("_slot").alias("_first"))
 
 
 def user_recent_activity(actions: DataFrame, cutoff: dt.datetime, horizons=HORIZONS) -> DataFrame:

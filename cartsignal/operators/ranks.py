@@ -1,19 +1,19 @@
 """Ranks of decayed activity within a shopper's products and a product's shoppers.
 
 rank = 1 + the number of rows in the same group with a strictly larger value,
-so ties share the lowest rank. A plain rank() window would put every row of a
-group into one task, and one product may hold a large share of all pairs. Here
-only sums above zero are ranked. They are first reduced to (group, value, count)
-with a map-side partial aggregate, which collapses ties; the window then runs
-over distinct values only, and the ranks join back on (group, value). AQE can
-broadcast the value table when it is small, or split skewed join partitions when
-it is not. A zero sum ranks right after all sums above zero, so its rank follows
-from one count per group, and zero sums cost no rows.
+so ties share the lowest rank. A row holds a pair's sums of one type over all
+horizons, so no horizon needs rows of its own: within a group, the rows are
+sorted once per horizon. A shopper's group has at most a row per product. One
+product, though, may hold a large share of all pairs, so its shoppers with the
+same sums are first counted together (a map-side partial aggregate), only the
+distinct sums are ranked, and the wanted pairs look their ranks up. A zero sum
+ranks right after all sums above zero, so pairs without a type cost no rows:
+their rank follows from one count per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsignal.config import ACTION_TYPES, HORIZONS
@@ -21,33 +21,10 @@ from cartsignal.config import ACTION_TYPES, HORIZONS
 RANK_KINDS = (("sort", "user_id"), ("isort", "sku_id"))
 
 
-def rank_descending(rows: DataFrame, group_cols, value_cols, rank_col: str) -> DataFrame:
-    """Add rank_col: 1 + number of rows of the same group with a larger value.
-
-    value_cols are compared in order (lexicographically), all descending.
-    """
-    group_cols = list(group_cols)
-    value_cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
-    values = rows.groupBy(*group_cols, *value_cols).agg(F.count(F.lit(1)).alias("_ties"))
-    above = Window.partitionBy(*group_cols).orderBy(*[F.col(c).desc() for c in value_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = values.select(
-        *group_cols,
-        *value_cols,
-        (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
-    )
-    return rows.join(ranked, [*group_cols, *value_cols], "inner")
-
-
-def exact_key(w) -> list:
-    """A non-negative decimal sum of scale 15 as two longs (whole part, fraction in 1e-15
-    units); they order exactly like the decimal and hash and compare much faster."""
-    whole = F.floor(w)
-    return [whole.cast("long").alias("_w_hi"), ((w - whole) * F.lit(10**15)).cast("long").alias("_w_lo")]
-
-
-VALUE_KEY = ["_w_hi", "_w_lo"]
+def ranks_within(group: str, ties: Column, horizons) -> Column:
+    """Per horizon, 1 + the number of pairs with a larger sum of the same type in the row's group; a row stands for `ties` pairs."""
+    rows = Window.partitionBy(group, "type")
+    return F.array(*[(F.sum(ties).over(rows) - F.sum(ties).over(rows.orderBy(f"w_{i}")) + 1).cast("int") for i in horizons])
 
 
 def rank_name(kind: str, i: int, k: int) -> str:
@@ -59,34 +36,45 @@ def rank_columns(horizons=HORIZONS) -> list[str]:
     return [rank_name(kind, i, k) for i in horizons for kind, _ in RANK_KINDS for k in ACTION_TYPES]
 
 
+def _ranks(sums: DataFrame, pairs: DataFrame | None, horizons) -> tuple[DataFrame, dict]:
+    """(one row per pair, SQL text of its rank by (kind, horizon, type))."""
+    values = [f"w_{i}" for i in horizons]
+    above = sums.where(F.col("type").isin(*ACTION_TYPES))
+    of_products = above.groupBy("sku_id", "type", *values).agg(F.count(F.lit(1)).alias("_ties")).select(
+        "sku_id", "type", *values, ranks_within("sku_id", F.col("_ties"), horizons).alias("isort"))
+    rows = sums.select("*", ranks_within("user_id", F.lit(1), horizons).alias("sort"))
+    if pairs is not None:
+        rows = rows.join(pairs.select("user_id", "sku_id"), ["user_id", "sku_id"], "left_semi")
+    rows = rows.join(of_products, ["sku_id", "type", *values], "left").groupBy("user_id", "sku_id").agg(
+        F.min("_first").alias("_first"),
+        F.map_from_entries(F.collect_list(F.struct("type", F.struct("sort", "isort")))).alias("_seen"))
+    for kind, key in RANK_KINDS:
+        counts = above.groupBy(key).agg(*[
+            F.expr(f"count_if(type = {k} AND w_{i} > 0) AS _{kind}_{i}_{k}") for i in horizons for k in ACTION_TYPES])
+        rows = rows.join(counts, key, "left")
+    return rows, {
+        (kind, i, k): f"if(_first <= {i}, CAST(coalesce(_seen[{k}].{kind}[{at}], _{kind}_{i}_{k} + 1, 1) AS INT), 0)"
+        for kind, _ in RANK_KINDS for at, i in enumerate(horizons) for k in ACTION_TYPES}
+
+
 def multi_horizon_ranks(sums: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per pair and horizon of pair_type_sums, its ranks sort_1..6 and isort_1..6; 0 where inactive.
 
-    Rows stay narrow, one per pair, horizon, type and kind, until the last aggregate:
-    expressions over all horizons at once cost more than the rows they save. The sums
-    are read by several branches, so pass a stored table. All pairs are ranked; with
-    `pairs` (user_id, sku_id), only those are returned.
+    The sums are read by several branches, so pass a stored table. All pairs are ranked;
+    with `pairs` (user_id, sku_id), only those are returned.
     """
-    sides = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(group).alias("_group")) for kind, group in RANK_KINDS])
-    above = sums.where((F.col("w") > 0) & F.col("type").isin(*ACTION_TYPES)).select(
-        "user_id", "sku_id", "horizon", "type", *exact_key(F.col("w")), F.inline(sides))
-    group = ["_kind", "_group", "horizon"]
-    ranked = rank_descending(above, [*group, "type"], VALUE_KEY, "_rank").select("user_id", "sku_id", "horizon", "type", "_kind", "_rank")
-    wanted = sums if pairs is None else sums.join(pairs.select("user_id", "sku_id"), ["user_id", "sku_id"], "left_semi")
-    active = wanted.groupBy("user_id", "sku_id", "horizon").agg((F.sum("_known") > 0).alias("_active"))
-    ranks = ranked.groupBy("user_id", "sku_id", "horizon").agg(*[
-        F.expr(f"max(if(_kind = '{kind}' AND type = {k}, _rank, NULL)) AS {kind}_{k}")
-        for kind, _ in RANK_KINDS for k in ACTION_TYPES])
-    rows = active.join(ranks, ["user_id", "sku_id", "horizon"], "left")
-    counts = above.groupBy(*group).agg(*[
-        F.expr(f"CAST(count_if(type = {k}) AS INT) AS _above_{k}") for k in ACTION_TYPES])
-    for kind, key in RANK_KINDS:
-        side = counts.where(F.col("_kind") == F.lit(kind)).select(
-            F.col("_group").alias(key), "horizon", *[F.col(f"_above_{k}").alias(f"_{kind}_above_{k}") for k in ACTION_TYPES])
-        rows = rows.join(side, [key, "horizon"], "left")
-    return rows.select("user_id", "sku_id", "horizon", *[
-        F.expr(f"if(_active, coalesce({kind}_{k}, _{kind}_above_{k} + 1, 1), 0) AS {kind}_{k}")
-        for kind, _ in RANK_KINDS for k in ACTION_TYPES])
+    horizons = [int(c[2:]) for c in sums.columns if c.startswith("w_")]
+    rows, told = _ranks(sums, pairs, horizons)
+    names = [(kind, k) for kind, _ in RANK_KINDS for k in ACTION_TYPES]
+    by_horizon = ", ".join(
+        f"struct({i} AS horizon, {', '.join(f'{told[kind, i, k]} AS {kind}_{k}' for kind, k in names)})" for i in horizons)
+    return rows.select("user_id", "sku_id", F.expr(f"inline(array({by_horizon}))"))
+
+
+def pair_ranks(sums: DataFrame, pairs: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """The ranks of multi_horizon_ranks in one row per pair: sort_{i}d_{k} and isort_{i}d_{k}."""
+    rows, told = _ranks(sums, pairs, horizons)
+    return rows.select("user_id", "sku_id", *[F.expr(f"{text} AS {rank_name(*name)}") for name, text in told.items()])
 
 
 def ranks_by_pair(ranks: DataFrame, horizons=HORIZONS) -> DataFrame:

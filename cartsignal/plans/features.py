@@ -46,7 +46,7 @@ from cartsignal.operators.profiles import (
     user_profile,
     user_profile_at_cutoff,
 )
-from cartsignal.operators.ranks import multi_horizon_ranks, rank_columns, ranks_by_pair
+from cartsignal.operators.ranks import pair_ranks, rank_columns
 from cartsignal.session import materialize
 from cartsignal.sources.tables import Tables
 
@@ -152,7 +152,7 @@ def pair_features(
     history = history or HistoryCounts(actions, history_start, cutoff, daily=False)
     candidates = materialize(target_candidates(pair_recent_activity(slots, horizons), target_cate).select(
         *PAIR_KEYS, "cate", "brand", *WEIGHT_COLUMNS, *horizon_count_columns(horizons)))
-    ranks = ranks_by_pair(multi_horizon_ranks(materialize(pair_type_sums(slots, horizons)), candidates), horizons)
+    ranks = pair_ranks(materialize(pair_type_sums(slots, horizons)), candidates, horizons)
     users = user_profile(tables.shoppers()).join(history.ratios("user", cutoff), "user_id", "full")
     products = (
         pair_popularity(slots)

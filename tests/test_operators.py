@@ -86,6 +86,12 @@ def test_zero_sums_rank_last(spark):
     assert {r["user_id"]: r["isort_2"] for r in some} == {3: 3, 5: 4}
 
 
+def test_sums_to_rank_take_no_rows_per_horizon(acts):
+    seen = acts.where((F.col("time") < T) & A.has_dims()).select("user_id", "sku_id", "type").distinct().count()
+    for horizons in ((7,), tuple(range(1, 8))):
+        assert H.pair_type_sums(H.pair_slots(acts, T, horizons), horizons).count() == seen
+
+
 def test_ranks_ignore_partitioning(acts):
     a = ranks(acts).collect()
     b = ranks(acts.repartition(5)).collect()
