@@ -26,7 +26,6 @@ from cartsignal.operators.activity import (
     daily_type_counts,
     ratio_columns,
     ratios_from_counts,
-    summed_counts,
 )
 from cartsignal.operators.horizons import (
     horizon_count_columns,
@@ -101,20 +100,19 @@ class HistoryCounts:
     """Type counts over the whole history per user and per product, from one read of the log.
 
     With `daily`, counts are kept by event day, so the history ratios of many cutoffs
-    (midnights) sum small stored tables instead of reading the log for each cutoff.
+    (midnights) sum a small stored table instead of reading the log for each cutoff.
     """
 
     def __init__(self, actions: DataFrame, start: dt.datetime, end: dt.datetime, daily: bool = True):
         self.start, self.end, self.daily = start, end, daily
-        if daily:
-            pairs = materialize(daily_type_counts(actions, PAIR_KEYS, start, end))
-            self.users = materialize(summed_counts(pairs, ["user_id", "day"]))
-            self.products = materialize(summed_counts(pairs, ["sku_id", "day"]))
-        else:
-            self.users = self.products = materialize(action_counts(actions, PAIR_KEYS, start, end))
+        # Each row counts for its user and its product; pairs, of which there are far more, are never counted.
+        both = actions.select("time", "type", F.expr(
+            "inline(array(struct('user' AS kind, user_id AS key), struct('product' AS kind, sku_id AS key)))"))
+        self.counts = materialize((daily_type_counts if daily else action_counts)(both, ["kind", "key"], start, end))
 
     def ratios(self, kind: str, cutoff: dt.datetime) -> DataFrame:
-        counts, key = (self.users, "user_id") if kind == "user" else (self.products, "sku_id")
+        key = {"user": "user_id", "product": "sku_id"}[kind]
+        counts = self.counts.where(F.col("kind") == F.lit(kind)).withColumnRenamed("key", key)
         if self.daily:
             counts = counts.where(F.col("day").between(F.lit(self.start.date()), F.lit((cutoff - dt.timedelta(days=1)).date())))
         elif cutoff != self.end:
