@@ -74,6 +74,11 @@ def test_a_fit_grows_each_tree_once_and_stores_no_rows(spark, planted, monkeypat
     assert set(glob.glob(store_path(spark, "work", "*"))) == stored
 
 
+def test_passes_over_many_rows_take_one_wave_of_tasks():
+    params = BoostParams(partition_rows=100, task_rows=1000)
+    assert [models.task_count(n, 12, params) for n in (1, 250, 5000, 12_000, 12_001)] == [1, 3, 12, 12, 24]
+
+
 def test_backtest_laws(spark):
     import math
     import os
