@@ -87,7 +87,7 @@ def test_zero_sums_rank_last(spark):
 
 
 def test_sums_to_rank_take_no_rows_per_horizon(acts):
-    seen = acts.where((F.col("time") < T) & A.has_dims()).select("user_id", "sku_id", "type").distinct().count()
+    seen = A.time_slice(acts, *A.lookback(T)).where(A.has_dims()).select("user_id", "sku_id", "type").distinct().count()
     for horizons in ((7,), tuple(range(1, 8))):
         assert H.pair_type_sums(H.pair_slots(acts, T, horizons), horizons).count() == seen
 
